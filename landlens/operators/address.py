@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from landlens.functions.similarity import similarity
 from landlens.functions.text import title_case, trim_ws
@@ -136,7 +137,7 @@ def _strip_prefixes(col: Column, prefixes: list[str]) -> Column:
     return col
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark has no built-in for it)."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
@@ -173,13 +174,11 @@ def _with_manual(dictionary: DataFrame, level: str, scope: list[str]) -> DataFra
         manual = manual.drop("province")
     keys = scope + ["alias"]
     joined = dictionary.join(manual, keys, "full_outer")
-    tail = Window.partitionBy(*scope).orderBy(F.col("pos").asc_nulls_last())
     last_pos = F.max("pos").over(Window.partitionBy(*scope))
     new_rank = F.sum(F.when(F.col("pos").isNull(), 1).otherwise(0)).over(
         Window.partitionBy(*scope).orderBy(F.col("pos").asc_nulls_last(), "m_seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    del tail
     return joined.select(
         *keys,
         F.coalesce("m_canonical", "canonical").alias("canonical"),
