@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 from landlens.functions.similarity import similarity
 from landlens.functions.text import title_case, trim_ws
 from landlens.operators.joins import checked_broadcast, fits_broadcast, materialized
+from landlens.session import ship_package
 
 # --- raw address parts ------------------------------------------------------
 
@@ -213,6 +214,7 @@ def district_aliases(provinces: DataFrame, districts: DataFrame) -> DataFrame:
 
 def ward_aliases(provinces: DataFrame, districts: DataFrame, wards: DataFrame) -> DataFrame:
     """(province, district, alias, canonical, pos) for wards, per official district."""
+    ship_package(provinces.sparkSession)
     h = gazetteer_hierarchy(provinces, districts, wards).where(F.col("ward_code").isNotNull())
     entries = h.select(
         F.col("province_name").alias("province"),

@@ -73,3 +73,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_local_file(path: str) -> bool:
     return os.path.isabs(local_path(path))
+
+
+_SHIPPED_KEY = "landlens.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Jobs that run Python in tasks (HTML parsing, Unicode normalisation)
+    pickle functions by reference to this package; executors get it as a
+    zip through ``addPyFile``, as with ``--py-files``.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    out_dir = tempfile.mkdtemp(prefix="landlens-pkg-")
+    archive = os.path.join(out_dir, "landlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
