@@ -340,3 +340,117 @@ def standardize_district(df: DataFrame, provinces: DataFrame, districts: DataFra
     return joined.withColumn(
         out, F.when(needs_lookup, F.col("resolved")).otherwise(direct)
     ).drop("_prov", "_dist", "resolved", "known")
+
+
+# Prefixes under which a ward is taken as already official.
+OFFICIAL_WARD_PREFIXES = ["Xã", "Phường", "Thị trấn", "Thị Trấn"]
+# Ward words looked for in the address when no ward was extracted, in
+# order, with the pattern that reads the ward from the lower-cased address.
+WARD_IN_ADDRESS = [
+    ("xã", r"(?U)(xã [\p{L}\p{N}_\s]+)"),
+    ("phường", r"(?U)(phường [\p{L}\p{N}_\s]+)"),
+    ("thị trấn", r"(?U)(thị trấn [\p{L}\p{N}_\s]+)"),
+]
+# The address part, counted from the end, that holds the ward.
+WARD_PART_FROM_END = 3
+
+
+def _capitalize_words(col: Column) -> Column:
+    words = F.filter(F.split(trim_ws(col), r"(?U)\s+"), lambda w: w != "")
+    return F.array_join(
+        F.transform(
+            words,
+            lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),
+        ),
+        " ",
+    )
+
+
+def standardize_ward(df: DataFrame, provinces: DataFrame, districts: DataFrame,
+                     wards: DataFrame, raw: str = "ward_raw", province: str = "province",
+                     district: str = "district", address: str = "short_address",
+                     out: str = "ward") -> DataFrame:
+    """Add ``out``: the official ward within the listing's district.
+
+    A ward opening with an official prefix passes through; another ward is
+    NFC-normalised and matched against the district's aliases, exactly or
+    by similarity ≥ 66.  With no ward, the first ward word the address
+    holds (xã, phường, thị trấn) is read from it and capitalised; with none
+    of them, the third-last address part is matched as above.  Unknown
+    provinces or districts, and names without a match, give NULL.
+
+    Matching runs once per distinct (province, district, name), after NFC
+    normalisation of those distinct names only.
+    """
+    w = F.col(raw)
+    has_ward = w.isNotNull() & (w != "")
+    prefixed = F.lit(False)
+    for prefix in OFFICIAL_WARD_PREFIXES:
+        prefixed = prefixed | w.startswith(prefix)
+    addr = F.col(address)
+    addr_lower = F.lower(addr)
+    has_addr = addr.isNotNull() & (addr != "")
+
+    from_address = None
+    word_found = F.lit(False)
+    for word, pattern in WARD_IN_ADDRESS:
+        cond = addr_lower.contains(word)
+        found = F.regexp_extract(addr_lower, pattern, 1)
+        value = F.when(found != "", _capitalize_words(found))
+        from_address = (
+            F.when(cond, value) if from_address is None else from_address.when(cond, value)
+        )
+        word_found = word_found | cond
+    parts = F.split(addr, ",")
+    part_key = F.when(
+        F.size(parts) >= WARD_PART_FROM_END,
+        trim_ws(F.element_at(parts, -WARD_PART_FROM_END)),
+    )
+    lookup_key = (
+        F.when(has_ward & ~prefixed, w)
+        .when(~has_ward & has_addr & ~word_found, part_key)
+    )
+
+    spark = df.sparkSession
+    ship_package(spark)
+    dictionary = materialized(
+        ward_aliases(provinces, districts, wards)
+        .withColumnRenamed("province", "_prov")
+        .withColumnRenamed("district", "_dist")
+    )
+    staged = df.withColumn("_w_key", lookup_key)
+    keys = materialized(
+        staged.where(
+            F.col("_w_key").isNotNull() & F.col(province).isNotNull() & F.col(district).isNotNull()
+        )
+        .select(F.col(province).alias("_prov"), F.col(district).alias("_dist"), "_w_key")
+        .distinct()
+        .withColumn("_w_nfc", nfc(F.col("_w_key")))
+    )
+    resolved = resolve_aliases(
+        keys.select("_prov", "_dist", "_w_nfc").distinct(), dictionary, ["_prov", "_dist"], "_w_nfc"
+    )
+    by_key = materialized(
+        keys.join(resolved, ["_prov", "_dist", "_w_nfc"], "inner").select(
+            F.col("_prov").alias("_lk_prov"), F.col("_dist").alias("_lk_dist"),
+            F.col("_w_key").alias("_lk_key"), F.col("resolved").alias("_w_resolved"),
+        )
+    )
+    lookup = F.broadcast(by_key) if fits_broadcast(by_key) else by_key
+    joined = staged.join(
+        lookup,
+        (F.col(province) == F.col("_lk_prov"))
+        & (F.col(district) == F.col("_lk_dist"))
+        & (F.col("_w_key") == F.col("_lk_key")),
+        "left",
+    )
+    result = (
+        F.when(has_ward & prefixed, w)
+        .when(has_ward, F.col("_w_resolved"))
+        .when(~has_addr, F.lit(None))
+        .when(word_found, from_address)
+        .otherwise(F.col("_w_resolved"))
+    )
+    return joined.withColumn(out, result).drop(
+        "_lk_prov", "_lk_dist", "_lk_key", "_w_key", "_w_resolved"
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from landlens.functions.nested import first_item_value, spec_entries, spec_value
 from landlens.functions.numbers import first_int, local_number, prose_number, round2
 from landlens.functions.patterns import B, U, W, words
-from landlens.functions.text import concat_text, strip_contact, trim_ws
+from landlens.functions.text import strip_contact, trim_ws
+from landlens.operators import texts
 
 # --- text variants -------------------------------------------------------
 
@@ -26,7 +27,7 @@ def description_clean(df: DataFrame) -> Column:
 
 def lower_text(df: DataFrame) -> Column:
     """lower(title + " " + description), trimmed, NULL parts read as ""."""
-    return trim_ws(F.lower(concat_text(df["title"], df["description"], sep=" ")))
+    return texts.text(df, "lower")
 
 
 def cut_lower_text(df: DataFrame) -> Column:
@@ -34,16 +35,13 @@ def cut_lower_text(df: DataFrame) -> Column:
 
     A contact marker in the title hides the whole description.
     """
-    return strip_contact(lower_text(df))
+    return texts.text(df, "cut_lower")
 
 
 def title_then_cut_description(df: DataFrame) -> Column:
     """The title as written followed, without separator, by the lower-cased
     cut description."""
-    return F.concat(
-        F.coalesce(df["title"], F.lit("")),
-        trim_ws(F.lower(strip_contact(df["description"]))),
-    )
+    return texts.text(df, "title_cut")
 
 
 # --- summary items and specifications ---------------------------------------
