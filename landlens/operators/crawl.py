@@ -160,14 +160,18 @@ def dedupe_urls(search_pages: DataFrame) -> DataFrame:
     return first_seen_urls(listing_links(parse_search_pages(search_pages)))
 
 
-def build_frontier(search_pages: DataFrame) -> DataFrame:
-    """The ordered, de-duplicated URL list of the pages before each stop."""
-    parsed = materialized(parse_search_pages(search_pages))
+def frontier_from_parsed_pages(parsed: DataFrame) -> DataFrame:
+    """The URL list from parsed pages (search_url, page_no, version, n_anchors, links)."""
     links = listing_links(parsed)
     kept = links.join(kept_pages(parsed, links), ["search_url", "page_no"], "left_semi")
     return first_seen_urls(kept)
 
 
+def build_frontier(search_pages: DataFrame) -> DataFrame:
+    """The ordered, de-duplicated URL list of the pages before each stop."""
+    return frontier_from_parsed_pages(materialized(parse_search_pages(search_pages)))
+
+
 # --- stored ids --------------------------------------------------------------------
 
 

@@ -374,6 +374,40 @@ def parse_search_pages(pages: DataFrame, link_class: str = PRODUCT_LINK_CLASS) -
     return staged.mapInPandas(_search_batches(link_class), SEARCH_FIELDS)
 
 
+def _search_rows(link_class: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parsed = [parse_search_page(h, link_class) for h in batch["html"]]
+            out = batch[["search_url", "page_no", "html"]].copy()
+            out["n_anchors"] = [p["n_anchors"] for p in parsed]
+            out["links"] = [p["links"] for p in parsed]
+            yield out
+
+    return run
+
+
+PARSED_SEARCH_ROWS = T.StructType(
+    [
+        T.StructField("search_url", T.StringType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("html", T.StringType()),
+    ]
+    + SEARCH_FIELDS.fields[3:]
+)
+
+
+def parse_search_pages_with_html(pages: DataFrame,
+                                 link_class: str = PRODUCT_LINK_CLASS) -> DataFrame:
+    """Parse every (search_url, page_no, html) row as it comes, keeping the HTML.
+
+    Repeats are not merged here; a caller that gathers pages over time
+    merges them once all are known.
+    """
+    ship_package(pages.sparkSession)
+    rows = pages.select("search_url", F.col("page_no").cast("int").alias("page_no"), "html")
+    return rows.mapInPandas(_search_rows(link_class), PARSED_SEARCH_ROWS)
+
+
 def site_root(url) -> F.Column:
     """Scheme and host of a URL, e.g. "https://host.example"."""
     return F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)

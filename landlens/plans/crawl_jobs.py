@@ -167,3 +167,40 @@ def crawl_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "seen_ids"),
         store=store,
     )
+
+
+# --- continuous ingestion ---------------------------------------------------------------
+
+
+def stream_build_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the search pages, keep the URL list current, return the final list."""
+    from landlens.sources.tables import stream
+    from landlens.streaming.crawl import run_frontier_stream
+
+    state = fresh_dir(spark, "frontier-stream")
+    frontier_path = f"{state}/frontier"
+    query = run_frontier_stream(stream(spark, tables_dir, "search_pages"), state, frontier_path)
+    query.awaitTermination()
+    from landlens.session import path_exists
+
+    if not path_exists(spark, frontier_path):
+        return spark.createDataFrame([], "url string, ord bigint")
+    return frontier_io.read_url_frontier_path(spark, frontier_path)
+
+
+def stream_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the detail pages, append new listings, return the final listings."""
+    from landlens.sources.tables import stream
+    from landlens.streaming.crawl import ingested_listings, run_ingest_stream
+
+    state = fresh_dir(spark, "ingest-stream")
+    store = f"{state}/listings"
+    query = run_ingest_stream(
+        stream(spark, tables_dir, "detail_pages"),
+        load(spark, tables_dir, "frontier_urls"),
+        load(spark, tables_dir, "seen_ids"),
+        store=store,
+        checkpoint=f"{state}/checkpoint",
+    )
+    query.awaitTermination()
+    return ingested_listings(spark, store)
