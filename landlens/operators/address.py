@@ -283,22 +283,25 @@ def resolve_aliases(keys: DataFrame, dictionary: DataFrame, scope: list[str], va
 
     An exact alias wins; otherwise the first alias in dictionary order whose
     similarity reaches ``threshold``.  Keys whose scope has no dictionary, or
-    with no match, get NULL.  Returns (scope..., value, resolved, known).
+    with no match, get no row.  Returns (scope..., value, resolved, known).
+
+    Exact matches are an equi-join.  Only keys without one are compared
+    with every alias of their scope, and a pair is scored only when the
+    lengths allow the threshold (the similarity is at most
+    200 × shorter / (sum of lengths)).
     """
     dict_b = checked_broadcast(dictionary)
-    cand = keys.join(dict_b, scope, "inner").withColumn(
-        "_exact", F.col(value) == F.col("alias")
-    )
-    cand = cand.withColumn(
-        "_hit", F.col("_exact") | (similarity(F.col(value), F.col("alias")) >= threshold)
-    )
-    best = cand.groupBy(*scope, value).agg(
-        F.min_by(
-            F.when(F.col("_hit"), F.col("canonical")),
-            F.struct(~F.col("_hit"), ~F.col("_exact"), F.col("pos")),
-        ).alias("resolved")
-    )
-    return best.withColumn("known", F.lit(True))
+    key_cols = [*scope, value]
+    exact = keys.join(
+        dict_b.withColumnRenamed("alias", value), key_cols, "inner"
+    ).groupBy(*key_cols).agg(F.min_by("canonical", "pos").alias("resolved"))
+    rest = keys.join(exact.select(*key_cols), key_cols, "left_anti")
+    la, lb = F.length(F.col(value)), F.length(F.col("alias"))
+    reachable = F.least(la, lb) * 200.0 >= F.lit(threshold) * (la + lb)
+    cand = rest.join(dict_b, scope, "inner").where(reachable)
+    hits = cand.where(similarity(F.col(value), F.col("alias")) >= threshold)
+    fuzzy = hits.groupBy(*key_cols).agg(F.min_by("canonical", "pos").alias("resolved"))
+    return exact.unionByName(fuzzy).withColumn("known", F.lit(True))
 
 
 def standardize_district(df: DataFrame, provinces: DataFrame, districts: DataFrame,

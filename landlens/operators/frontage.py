@@ -169,8 +169,10 @@ def street_signal(text: Column, short_address: Column) -> Column:
     name_near = F.exists(mentions, lambda m: m.rlike(U + f"(?:{_CLOSE})"))
     generic_near = lower.rlike(U + _NEAR_STREET[0]) | lower.rlike(U + _NEAR_STREET[1])
 
+    main_phrase = lower.rlike(U + _MAIN_ROAD)
     return (
-        F.when(n_main >= MAX_MAIN_ROAD_PHRASES, F.lit(FRONT_UNCLEAR))
+        F.when(~main_phrase, F.lit(None))
+        .when(n_main >= MAX_MAIN_ROAD_PHRASES, F.lit(FRONT_UNCLEAR))
         .when(addr_near, F.lit(None))
         .when(~has_main, F.lit(None))
         .when(window_near, F.lit(None))
@@ -198,12 +200,14 @@ _LIKE_ALLEY = r"như (?:\S+\s){0,2}ngõ"
 _HOUSE_SLASH = r"nhà \d+/\D"
 
 
-def frontage(df: DataFrame) -> Column:
+def frontage(df: DataFrame, signal: Column | None = None) -> Column:
     """"Mặt phố", "Mặt ngõ", "Drop" or NULL for a listing.
 
     The address decides first (an alley word, or a house number with a
     slash outside a street name); then alley wording in the prose; then the
-    street signal.  NULL when there is no address.
+    street signal (``street_signal``; pass it as a stored column when the
+    caller has one, so it is evaluated once per row).  NULL when there is
+    no address.  Costly patterns run only on text holding their keyword.
     """
     addr = df["short_address"]
     road_add = F.lower(F.get(F.split(addr, ","), 0))
@@ -211,7 +215,8 @@ def frontage(df: DataFrame) -> Column:
     alley_addr = road_add.rlike(U + _ALLEY_IN_ADDRESS)
 
     text = texts.text(df, "dot")
-    signal = street_signal(text, addr)
+    if signal is None:
+        signal = street_signal(text, addr)
     has_signal = signal.isNotNull()
     s = F.lower(text)
 
@@ -221,10 +226,25 @@ def frontage(df: DataFrame) -> Column:
     )
     kiet = F.regexp_extract_all(s, F.lit(U + _KIET), F.lit(0))
     kiet_alley = F.exists(kiet, lambda k: ~(k.rlike(U + _KIET_NAME) | k.contains("kiệt tác")))
+    hem = (s.contains("hẻm") | s.contains("hem")) & s.rlike(U + _HEM)
     n_ngo = F.size(F.regexp_extract_all(s, F.lit(U + _NGO), F.lit(0)))
     gateway = s.rlike(U + _GATEWAY)
     alley_named = s.contains("nhà ngõ") | s.contains("mặt ngõ") | s.contains("ngõ vào")
 
+    street_rule = (
+        F.when(has_signal & s.rlike(U + _HOUSE_SLASH), F.lit(FRONT_ALLEY))
+        .when(has_signal, F.lit(FRONT_STREET))
+    )
+    # "ngõ" (alley) wording; a gateway idiom used once defers to the street rule.
+    alley_rule = (
+        F.when(alley_named, F.lit(FRONT_ALLEY))
+        .when(~gateway,
+              F.when(has_signal & s.rlike(U + _LIKE_ALLEY), F.lit(FRONT_STREET))
+              .otherwise(F.lit(FRONT_ALLEY)))
+        .when(n_ngo == 1, street_rule)
+        .when(has_signal, F.lit(FRONT_UNCLEAR))
+        .otherwise(F.lit(FRONT_ALLEY))
+    )
     return (
         F.when(addr.isNull(), F.lit(None))
         .when(slash_alley | alley_addr, F.lit(FRONT_ALLEY))
@@ -232,16 +252,10 @@ def frontage(df: DataFrame) -> Column:
         .when(s.contains("ngách") & F.coalesce(ngach_alley, F.lit(False)), F.lit(FRONT_ALLEY))
         .when(s.contains("kiệt") & F.coalesce(kiet_alley, F.lit(False)) & ~has_signal,
               F.lit(FRONT_ALLEY))
-        .when(s.rlike(U + _HEM), F.lit(FRONT_ALLEY))
+        .when(hem, F.lit(FRONT_ALLEY))
         .when(signal == FRONT_UNCLEAR, F.lit(None))
-        .when((n_ngo > 0) & alley_named, F.lit(FRONT_ALLEY))
-        .when((n_ngo > 0) & ~gateway,
-              F.when(has_signal & s.rlike(U + _LIKE_ALLEY), F.lit(FRONT_STREET))
-              .otherwise(F.lit(FRONT_ALLEY)))
-        .when(n_ngo > 1,
-              F.when(has_signal, F.lit(FRONT_UNCLEAR)).otherwise(F.lit(FRONT_ALLEY)))
-        .when(has_signal & s.rlike(U + _HOUSE_SLASH), F.lit(FRONT_ALLEY))
-        .when(has_signal, F.lit(FRONT_STREET))
+        .when(s.contains("ngõ") & (n_ngo > 0), alley_rule)
+        .otherwise(street_rule)
     )
 
 

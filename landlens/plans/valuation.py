@@ -114,10 +114,13 @@ def with_address_parts(df: DataFrame) -> DataFrame:
             "district_raw": address.district_raw(df),
             "ward_raw": address.ward_raw(df),
             "street": frontage.street(df),
-            "frontage": frontage.frontage(df),
+            "_street_signal": frontage.street_signal(texts.text(df, "dot"), df["short_address"]),
         }
     )
-    return df.withColumn("address_detail", frontage.address_detail(df, F.col("frontage")))
+    df = df.withColumn("frontage", frontage.frontage(df, F.col("_street_signal")))
+    return df.withColumn(
+        "address_detail", frontage.address_detail(df, F.col("frontage"))
+    ).drop("_street_signal")
 
 
 def with_official_address(df: DataFrame, provinces: DataFrame, districts: DataFrame,
