@@ -20,6 +20,45 @@ from landlens.sources.listings import read_listings_path
 from landlens.sources.tables import load
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# whose result plain SQL states exactly; tests compare the jobs with it.
+
+# The stored URL list as it is.
+STORED_URL_LIST_SQL = """
+SELECT url, ord FROM frontier_urls
+"""
+
+# The first fetch batch: 3000 URLs by (ord, url).
+FIRST_URL_BATCH_SQL = """
+SELECT url, ord FROM frontier_urls ORDER BY ord, url LIMIT 3000
+"""
+
+# Listings whose id (one trailing ".0" removed) is not among the stored ids.
+LISTINGS_NOT_STORED_SQL = """
+WITH seen AS (
+  SELECT DISTINCT CASE WHEN raw_id LIKE '%.0' THEN left(raw_id, length(raw_id) - 2)
+                       ELSE raw_id END AS k
+  FROM seen_ids WHERE raw_id IS NOT NULL
+)
+SELECT l.* FROM listings_raw l
+WHERE l.id IS NULL
+   OR (CASE WHEN l.id LIKE '%.0' THEN left(l.id, length(l.id) - 2) ELSE l.id END)
+      NOT IN (SELECT k FROM seen)
+"""
+
+# Page URLs 1..N of each search, N its largest stored page number.
+SEARCH_PAGE_URLS_SQL = """
+WITH pages AS (
+  SELECT search_url, unnest(generate_series(1, max(page_no))) AS n
+  FROM search_pages GROUP BY search_url
+)
+SELECT search_url, CAST(n AS INTEGER) AS page_no,
+       CASE WHEN n = 1 THEN search_url
+            ELSE regexp_replace(search_url, '/+$', '') || '/p' || CAST(n AS VARCHAR) END AS url
+FROM pages
+"""
+
+
 # --- search pages ----------------------------------------------------------------------
 
 

@@ -17,6 +17,47 @@ from landlens.sources.listings import union_batches as union_listing_batches
 from landlens.sources.tables import load
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# whose result plain SQL states exactly; tests compare the jobs with it.
+
+# Listings with both a title and a description.
+LISTINGS_WITH_TEXT_SQL = """
+SELECT * FROM listings_raw WHERE title IS NOT NULL AND description IS NOT NULL
+"""
+
+# One row per distinct combination of the eleven raw-listing fields.
+DISTINCT_LISTINGS_SQL = """
+SELECT DISTINCT url, title, id, latitude, longitude, short_address, address_parts,
+       main_info, description, other_info, image_urls
+FROM listings_raw
+"""
+
+# Every stored listing row once per occurrence.
+ALL_LISTING_BATCHES_SQL = """
+SELECT * FROM listings_raw
+"""
+
+# Provinces, districts and wards as one dimension with their parent codes.
+ADMIN_UNITS_SQL = """
+SELECT 'province' AS level, name, code, CAST(NULL AS VARCHAR) AS parent_code, status, ord
+FROM provinces
+UNION ALL SELECT 'district', name, code, province_code, status, ord FROM districts
+UNION ALL SELECT 'ward', name, code, district_code, status, ord FROM wards
+"""
+
+# Each district with its province; each ward with its district and province.
+ADMIN_HIERARCHY_SQL = """
+SELECT p.name AS province_name, p.code AS province_code, d.name AS district_name,
+       d.code AS district_code, d.ord AS district_ord, CAST(NULL AS VARCHAR) AS ward_name,
+       CAST(NULL AS VARCHAR) AS ward_code, CAST(NULL AS BIGINT) AS ward_ord
+FROM districts d JOIN provinces p ON p.code = d.province_code
+UNION ALL
+SELECT p.name, p.code, d.name, d.code, d.ord, w.name, w.code, w.ord
+FROM wards w JOIN districts d ON d.code = w.district_code
+             JOIN provinces p ON p.code = d.province_code
+"""
+
+
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "listings_raw")
 
