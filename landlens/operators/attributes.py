@@ -141,7 +141,8 @@ def facade_count(df: DataFrame) -> Column:
     text = lower_text(df)
     ladder = None
     for phrase, count in FACADE_PHRASES:
-        cond = text.rlike(U + B + words(phrase) + B)
+        # Its longest word must occur literally; checking that first is cheap.
+        cond = text.contains(max(phrase.split(" "), key=len)) & text.rlike(U + B + words(phrase) + B)
         ladder = F.when(cond, F.lit(count)) if ladder is None else ladder.when(cond, F.lit(count))
     from_text = ladder.otherwise(F.lit(1))
     return F.when(spec.rlike("[0-9]"), first_int(spec)).otherwise(from_text)

@@ -75,7 +75,8 @@ def _kw(keyword: str) -> str:
 def keyword_stated(text: Column, keyword: str) -> Column:
     """The keyword occurs as whole words and no occurrence of it anywhere is
     negated (a negation word, then at most four words, then the keyword)."""
-    found = text.rlike(U + B + _kw(keyword) + B)
+    # The literal check is cheap and lets most rows skip both regexes.
+    found = text.contains(keyword) & text.rlike(U + B + _kw(keyword) + B)
     negs = "|".join(NEGATIONS)
     negated = text.rlike(
         U + B + f"(?:{negs})(?:\\s+{W}+){{0,{NEGATION_WINDOW}}}?\\s+" + _kw(keyword) + B
