@@ -1,20 +1,23 @@
 """Continuous crawl bookkeeping with Structured Streaming.
 
-Both jobs read stored pages as a file stream and process each micro-batch
-in ``foreachBatch``.  Every micro-batch writes its output to a folder named
-by its batch id, replacing that folder; a restart from the checkpoint
-replays an unfinished batch into the same folder, so no row is ever
-written twice.  Parsing HTML, the costly step, runs once per arriving page.
+Both jobs read stored pages as a file stream.  The URL-list job processes
+each micro-batch in ``foreachBatch`` and writes its parsed pages to a
+folder named by the batch id, replacing that folder, so a restart from the
+checkpoint replays an unfinished batch into the same folder and no row is
+written twice.  The ingestion job keeps per-id state and appends through a
+file sink.  Parsing HTML, the costly step, runs once per arriving page.
 
 * ``run_frontier_stream`` keeps the parsed search pages and, after every
   micro-batch, rebuilds and replaces the stored URL list from them.  The
   stop page of a search can move when a late page arrives, so the list is
   derived from all parsed pages, never patched; it does not depend on the
   order or batching of arrivals.
-* ``run_ingest_stream`` appends the new listings of each micro-batch.  A
-  listing whose id was stored before the stream started is skipped, and so
-  is one whose id the stream already appended from an earlier fetch.  When
-  a page fetched earlier arrives late, its record is appended too and
+* ``run_ingest_stream`` appends the new listings of each micro-batch to a
+  Parquet file sink.  A listing whose id was stored before the stream
+  started is skipped, and so is one whose id the stream already appended
+  from an earlier fetch: the earliest fetch per id lives in Spark's state
+  store (``applyInPandasWithState``), not in a re-read of the store.  When a
+  page fetched earlier arrives late, its record is appended too and
   ``ingested_listings`` keeps, per id, the records of the earliest fetch,
   so the final table does not depend on arrival order either.
 """
@@ -40,15 +43,11 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{_BATCH_DIR}={batch_id:012d}"
 
 
-def _stored(spark: SparkSession, root: str, schema, before_batch: int | None = None) -> DataFrame:
-    """Rows of the micro-batches written under ``root`` (those before
-    ``before_batch`` only, if given; the others' folders are not read)."""
+def _stored(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Rows of the micro-batches written under ``root``."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, {_BATCH_DIR} bigint").parquet(root)
-    if before_batch is not None:
-        rows = rows.where(F.col(_BATCH_DIR) < before_batch)
-    return rows.drop(_BATCH_DIR)
+    return spark.read.schema(f"{schema}, {_BATCH_DIR} bigint").parquet(root).drop(_BATCH_DIR)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -114,6 +113,10 @@ INGESTED_SCHEMA = (
     "other_info map<string,string>, image_urls array<string>, fetched_at timestamp_ntz, "
     "id_key string"
 )
+# Per id, the earliest fetch time seen so far (microseconds since the epoch).
+FIRST_FETCH_STATE = "first_fetch_us long"
+_GROUP = "_group"
+_HAS_ID = "_has_id"
 
 
 def ingested_listings(spark: SparkSession, store: str) -> DataFrame:
@@ -122,7 +125,10 @@ def ingested_listings(spark: SparkSession, store: str) -> DataFrame:
     Records without an id are all kept.  The earliest fetch per id is a
     grouped minimum (partial aggregation before the shuffle), joined back.
     """
-    rows = _stored(spark, store, INGESTED_SCHEMA)
+    if not path_exists(spark, store):
+        rows = spark.createDataFrame([], INGESTED_SCHEMA)
+    else:
+        rows = spark.read.schema(INGESTED_SCHEMA).parquet(store)
     keyed = rows.where(F.col("id_key").isNotNull())
     first = keyed.groupBy("id_key").agg(F.min("fetched_at").alias("_first"))
     kept = keyed.join(first, "id_key").where(F.col("fetched_at") == F.col("_first"))
@@ -130,43 +136,86 @@ def ingested_listings(spark: SparkSession, store: str) -> DataFrame:
     return kept.select(*RAW_LISTING_FIELDS).unionByName(no_id.select(*RAW_LISTING_FIELDS))
 
 
+def _keep_first_fetch(key, batches, state):
+    """Per id: emit the records of a fetch no later than any seen before.
+
+    The state holds the earliest fetch time of the id.  Records of a later
+    fetch are skipped; records of an earlier one (a page that arrived
+    late) are emitted and become the id's first fetch.  Records without an
+    id each form their own group and are emitted without keeping state.
+    """
+    import pandas as pd
+
+    frame = pd.concat(list(batches), ignore_index=True)
+    if frame.empty:
+        return
+    out_cols = [c for c in frame.columns if c not in (_GROUP, _HAS_ID)]
+    if not bool(frame[_HAS_ID].iloc[0]):
+        yield frame[out_cols]
+        return
+    fetched = pd.to_datetime(frame["fetched_at"])
+    batch_first = fetched.min()
+    batch_first_us = int(batch_first.value // 1000)
+    if state.exists:
+        (known_us,) = state.get
+        if known_us < batch_first_us:
+            return
+        if batch_first_us < known_us:
+            state.update((batch_first_us,))
+    else:
+        state.update((batch_first_us,))
+    yield frame.loc[fetched == batch_first, out_cols]
+
+
+def new_listing_stream(detail_pages: DataFrame, frontier: DataFrame,
+                       seen_ids: DataFrame) -> DataFrame:
+    """Listings parsed from arriving detail pages, earliest fetch per id.
+
+    Only pages whose URL is on the ``frontier`` are parsed; ids among
+    ``seen_ids`` (one trailing ".0" removed on both sides) are dropped.
+    Per id, Spark's state store remembers the earliest fetch, so a later
+    fetch of an appended id is skipped however far apart the two arrive.
+    """
+    urls = checked_broadcast(frontier.select("url").distinct())
+    pages = detail_pages.join(urls, "url", "left_semi")
+    records = crawl.new_listings_only(listing_records(parse_detail_pages(pages)), seen_ids)
+    keyed = records.withColumn("id_key", crawl.normalize_id(F.col("id"))).select(
+        *RAW_LISTING_FIELDS, "fetched_at", "id_key",
+        F.col("id_key").isNotNull().alias(_HAS_ID),
+        # Records without an id get a group of their own, spread over tasks.
+        F.coalesce(
+            F.concat(F.lit("id:"), F.col("id_key")),
+            F.concat(F.lit("page:"), F.col("url"), F.lit("@"), F.col("fetched_at").cast("string")),
+        ).alias(_GROUP),
+    )
+    return keyed.groupBy(_GROUP).applyInPandasWithState(
+        _keep_first_fetch,
+        outputStructType=INGESTED_SCHEMA,
+        stateStructType=FIRST_FETCH_STATE,
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
+
+
 def run_ingest_stream(detail_pages: DataFrame, frontier: DataFrame, seen_ids: DataFrame,
                       store: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Append new listings parsed from arriving detail pages to ``store``.
 
     ``detail_pages`` is a streaming DataFrame of (url, html, fetched_at).
-    Only pages whose URL is on the ``frontier`` are parsed.  A record is
-    appended unless its id (one trailing ".0" removed) is among
-    ``seen_ids`` or the store already holds that id from a fetch at or
-    before this one.
+    The Parquet file sink commits each micro-batch through its metadata
+    log, so together with the checkpoint a restart neither loses nor
+    repeats a row.  Read the result with ``ingested_listings``.
     """
-    urls = checked_broadcast(frontier.select("url").distinct())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pages = batch.join(urls, "url", "left_semi")
-        records = crawl.new_listings_only(listing_records(parse_detail_pages(pages)), seen_ids)
-        records = records.withColumn("id_key", crawl.normalize_id(F.col("id")))
-        # Ids the stream appended in earlier micro-batches, with their first fetch.
-        before = (
-            _stored(spark, store, INGESTED_SCHEMA, before_batch=batch_id)
-            .where(F.col("id_key").isNotNull())
-            .groupBy("id_key")
-            .agg(F.min("fetched_at").alias("_stored_first"))
-        )
-        fresh = records.join(before, "id_key", "left").where(
-            F.col("_stored_first").isNull() | (F.col("fetched_at") <= F.col("_stored_first"))
-        )
-        # Within the batch, per id keep the earliest fetch (ties all kept).
-        first_in_batch = fresh.where(F.col("id_key").isNotNull()).groupBy("id_key").agg(
-            F.min("fetched_at").alias("_batch_first")
-        )
-        out = fresh.join(first_in_batch, "id_key", "left").where(
-            F.col("id_key").isNull() | (F.col("fetched_at") == F.col("_batch_first"))
-        )
-        out.select(*RAW_LISTING_FIELDS, "fetched_at", "id_key").write.mode("overwrite").parquet(
-            _batch_path(store, batch_id)
-        )
-
-    return _start(detail_pages, handle, checkpoint, available_now, processing_time)
+    writer = (
+        new_listing_stream(detail_pages, frontier, seen_ids)
+        .writeStream.format("parquet")
+        .option("path", store)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
