@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pytest
@@ -136,3 +137,75 @@ def test_spark_similarity_matches_python(spark):
     got = df.select("a", "b", similarity(F.col("a"), F.col("b")).alias("s")).collect()
     for r in got:
         assert abs(r["s"] - R.similarity(r["a"], r["b"])) < 1e-9
+
+
+def _python_standardizers(prov_dict, dist_dict, ward_dict):
+    prefixes = ("Thành phố", "Thành Phố", "Quận", "Huyện", "Thị xã", "Thị Xã", "Đảo")
+
+    def std_prov(v):
+        if v is None:
+            return None
+        for ch in ".,?!":
+            v = v.replace(ch, "")
+        return prov_dict.get(v, v)
+
+    def fuzzy(value, aliases):
+        if value in aliases:
+            return aliases[value]
+        for a, c in aliases.items():
+            if R.similarity(value, a) >= 66:
+                return c
+        return None
+
+    def std_dist(d, p):
+        if d is None:
+            return None
+        if d in ("Quận 2", "Quận 9"):
+            return "Thành phố Thủ Đức"
+        if d.startswith(prefixes):
+            return d
+        if p not in dist_dict:
+            return None
+        return fuzzy(d, dist_dict[p])
+
+    def match_ward(w, d, p):
+        if (p, d) not in ward_dict:
+            return None
+        return fuzzy(unicodedata.normalize("NFC", w), ward_dict[(p, d)])
+
+    def std_ward(w, d, p, address):
+        if w:
+            if w.startswith(("Xã", "Phường", "Thị trấn", "Thị Trấn")):
+                return w
+            return match_ward(w, d, p)
+        if not address:
+            return None
+        low = address.lower()
+        for word in ("xã", "phường", "thị trấn"):
+            if word in low:
+                m = re.search(f"({word} [\\w\\s]+)", low)
+                return " ".join(x.capitalize() for x in m.group(0).split()) if m else None
+        parts = address.split(",")
+        if len(parts) >= 3:
+            return match_ward(parts[-3].strip(), d, p)
+        return None
+
+    return std_prov, std_dist, std_ward
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_standardize_ward_matches_python(spark, request, folder_fixture):
+    from landlens.plans import valuation_jobs
+
+    folder = request.getfixturevalue(folder_fixture)
+    std_prov, std_dist, std_ward = _python_standardizers(*python_dictionaries(spark, folder))
+    expected = []
+    for r in load(spark, folder, "listings_raw").collect():
+        p = std_prov(R.province_raw(r))
+        d = std_dist(R.district_raw(r), p)
+        expected.append((r["url"], r["id"] or "", str(std_ward(R.ward_raw(r), d, p, r["short_address"]))))
+    got = sorted(
+        (r["url"], r["id"] or "", str(r["ward"]))
+        for r in valuation_jobs.standardize_ward(spark, folder).collect()
+    )
+    assert got == sorted(expected)
