@@ -62,45 +62,75 @@ def kept_pages(parsed_pages: DataFrame, links: DataFrame) -> DataFrame:
     A search is read by page number from 1.  It stops before a page with
     no product-link anchor or a missing page number, and after the third
     consecutive page that adds no URL unseen earlier in the search.
-    Windows are per search, over its pages only (bounded by pagination).
+
+    Every step is a grouped aggregate or an equi-join on (search, page), so
+    a search with a huge number of pages is spread over many tasks instead
+    of being ordered in one window partition.  Pages before the stop are
+    all read, so "unseen on earlier kept pages" is "first seen on this page".
     """
     pages = parsed_pages.groupBy("search_url", "page_no").agg(
         F.max("n_anchors").alias("n_anchors")
     )
-    first_seen = links.groupBy("search_url", "url").agg(
-        F.min(F.struct("page_no", "version", "pos"))["page_no"].alias("first_page")
-    )
+    first_seen = links.groupBy("search_url", "url").agg(F.min("page_no").alias("first_page"))
     new_per_page = first_seen.groupBy("search_url", F.col("first_page").alias("page_no")).agg(
         F.count(F.lit(1)).alias("n_new")
     )
-    by_page = Window.partitionBy("search_url").orderBy("page_no")
-    flagged = (
-        pages.join(new_per_page, ["search_url", "page_no"], "left")
-        .withColumn("seq", F.row_number().over(by_page))
-        .withColumn("stale", F.when(F.coalesce(F.col("n_new"), F.lit(0)) == 0, 1).otherwise(0))
-        .withColumn(
-            "stale_run",
-            F.sum("stale").over(by_page.rowsBetween(-(STALE_PAGES_BEFORE_STOP - 1), 0)),
-        )
+    flagged = pages.join(new_per_page, ["search_url", "page_no"], "left").select(
+        "search_url",
+        "page_no",
+        (F.col("n_anchors") == 0).alias("empty"),
+        (F.coalesce(F.col("n_new"), F.lit(0)) == 0).alias("stale"),
     )
-    # Pages up to the first gap or empty page are readable; the stop page
-    # is the first readable one closing a run of stale pages.
-    broken = (F.col("page_no") != F.col("seq")) | (F.col("n_anchors") == 0)
-    limits = flagged.groupBy("search_url").agg(
-        F.min(F.when(broken, F.col("seq"))).alias("first_broken"),
-        F.min(
-            F.when(
-                (F.col("stale_run") >= STALE_PAGES_BEFORE_STOP) & (F.col("page_no") == F.col("seq")),
-                F.col("page_no"),
-            )
-        ).alias("stop_page"),
+
+    def shifted(back: int, name: str) -> DataFrame:
+        # Each page with the flags of the page ``back`` numbers before it.
+        return flagged.select(
+            "search_url",
+            (F.col("page_no") + back).alias("page_no"),
+            F.col("stale").alias(name),
+        )
+
+    # A run of stale pages ends a search at its third page.
+    runs = (
+        flagged.join(shifted(1, "stale_1"), ["search_url", "page_no"], "left")
+        .join(shifted(2, "stale_2"), ["search_url", "page_no"], "left")
+    )
+    stop_at = F.when(
+        F.col("stale") & F.coalesce(F.col("stale_1"), F.lit(False))
+        & F.coalesce(F.col("stale_2"), F.lit(False)) & (F.col("page_no") >= STALE_PAGES_BEFORE_STOP),
+        F.col("page_no"),
+    )
+    # The first unreadable page: an empty one, or a number whose page is missing.
+    missing_before = (
+        flagged.where(F.col("page_no") > 1)
+        .select("search_url", (F.col("page_no") - 1).alias("page_no"))
+        .join(flagged.select("search_url", "page_no"), ["search_url", "page_no"], "left_anti")
+    )
+    limits = (
+        runs.groupBy("search_url").agg(
+            F.min(stop_at).alias("stop_page"),
+            F.min(F.when(F.col("empty"), F.col("page_no"))).alias("first_empty"),
+            F.min("page_no").alias("first_page"),
+        )
+        .join(
+            missing_before.groupBy("search_url").agg(F.min("page_no").alias("first_missing")),
+            "search_url",
+            "left",
+        )
     )
+    big = F.lit(2**31 - 1)
     last_kept = F.least(
-        F.coalesce(F.col("first_broken") - 1, F.lit(2**31 - 1)),
-        F.coalesce(F.col("stop_page"), F.lit(2**31 - 1)),
+        F.coalesce(F.col("first_empty") - 1, big),
+        F.coalesce(F.col("first_missing") - 1, big),
+        F.coalesce(F.col("stop_page"), big),
+        # A search without page 1 reads nothing.
+        F.when(F.col("first_page") != 1, F.lit(0)).otherwise(big),
     )
-    return flagged.join(limits, "search_url").where(F.col("page_no") <= last_kept).select(
-        "search_url", "page_no"
+    return (
+        flagged.join(checked_broadcast(limits.select("search_url", last_kept.alias("last"))),
+                     "search_url")
+        .where(F.col("page_no") <= F.col("last"))
+        .select("search_url", "page_no")
     )
 
 
