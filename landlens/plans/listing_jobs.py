@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landlens.operators import address, attributes as attr, filters
 from landlens.sources.listings import read_listings as read_listings_table
 from landlens.sources.listings import union_batches as union_listing_batches
+from landlens.schemas import RAW_LISTING_FIELDS
 from landlens.sources.tables import load
 
 
@@ -166,37 +167,34 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows surviving each stage of the house flow, counted in one job.
+    """Rows surviving each stage of the house flow, counted in one pass.
 
-    The stages are nested filters over the de-duplicated listings, so one
-    aggregation over them counts all three later stages at once.
+    Grouping by the eleven raw-listing fields gives the distinct rows with
+    their multiplicity (partial aggregation collapses repeats before the
+    shuffle); the sum of the multiplicities is the stored row count, and
+    the later stages are nested filters over the distinct rows.
     """
     df = _listings(spark, tables_dir)
-    read_count = df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("read").alias("stage"), F.lit(0).alias("seq"), "rows"
-    )
-    distinct = filters.dedupe_listings(df)
+    groups = df.groupBy(*RAW_LISTING_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
     with_text = F.col("title").isNotNull() & F.col("description").isNotNull()
     single = filters.single_house(F.col("title"), F.col("description"))
-    later = distinct.agg(
+    counts = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("read"),
         F.count(F.lit(1)).alias("distinct"),
         F.count_if(with_text).alias("with_text"),
         F.count_if(with_text & single).alias("single_house"),
     )
-    stacked = later.select(
+    stages = ["read", "distinct", "with_text", "single_house"]
+    return counts.select(
         F.inline(
             F.array(
-                F.struct(F.lit("distinct").alias("stage"), F.lit(1).alias("seq"), F.col("distinct").alias("rows")),
-                F.struct(F.lit("with_text").alias("stage"), F.lit(2).alias("seq"), F.col("with_text").alias("rows")),
-                F.struct(F.lit("single_house").alias("stage"), F.lit(3).alias("seq"), F.col("single_house").alias("rows")),
+                *[
+                    F.struct(F.lit(name).alias("stage"), F.col(name).cast("bigint").alias("rows"))
+                    for name in stages
+                ]
             )
         )
     )
-    return (
-        read_count.unionByName(stacked)
-        .orderBy("seq")
-        .select("stage", F.col("rows").cast("bigint"))
-    )
 
 
 # --- gazetteer ----------------------------------------------------------------------
