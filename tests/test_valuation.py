@@ -246,3 +246,12 @@ def test_land_unit_price_guards(spark):
     ).collect()
     # The building is worth the whole price in the first row.
     assert [r["p"] for r in got] == [None, 90.0, None, None, None]
+
+
+def test_attributes_do_not_depend_on_partitioning(spark, sf001):
+    listings = spark.read.parquet(f"{sf001}/listings_raw.parquet")
+    one = flow.listing_attributes(listings.coalesce(1), "land")
+    many = flow.listing_attributes(listings.repartition(7, "url"), "land")
+    cols = [c for c in one.columns if c != "image_urls"]
+    assert one.count() == many.count()
+    assert one.select(cols).exceptAll(many.select(cols)).count() == 0
