@@ -49,3 +49,15 @@ def first_item_value(main_info: Column, title: str) -> Column:
     """Value of the first summary item whose title equals ``title``."""
     same = F.filter(main_info, lambda e: e["title"] == F.lit(title))
     return F.get(same, 0)["value"]
+
+
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    Spark has no let-binding; a rule that reads the same costly expression
+    many times (for instance once per keyword) would evaluate it each time,
+    and a filter pushed below a projection inlines the expression again.
+    Passing it through a one-element ``transform`` evaluates it once and
+    hands the result to ``body`` as a lambda variable.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.operators import address, attributes as attr, filters
+from landlens.operators import address, attributes as attr, filters, texts
 from landlens.sources.listings import read_listings as read_listings_table
 from landlens.sources.listings import union_batches as union_listing_batches
 from landlens.schemas import RAW_LISTING_FIELDS
@@ -104,27 +104,27 @@ def extract_posted_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_floors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = texts.with_texts(_listings(spark, tables_dir))
     return _per_listing(df, floors=attr.floors(df))
 
 
 def extract_facade_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = texts.with_texts(_listings(spark, tables_dir))
     return _per_listing(df, facade_count=attr.facade_count(df))
 
 
 def extract_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = texts.with_texts(_listings(spark, tables_dir))
     return _per_listing(df, width_m=attr.width_m(df))
 
 
 def extract_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = texts.with_texts(_listings(spark, tables_dir))
     return _per_listing(df, length_m=attr.length_m(df))
 
 
 def classify_house_land_use(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = texts.with_texts(_listings(spark, tables_dir))
     return _per_listing(df, land_use=attr.house_land_use(df))
 
 

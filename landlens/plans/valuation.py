@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from landlens.operators import address, attributes as attr, building, filters, frontage
 from landlens.operators import imputation, texts, valuation
+from landlens.functions.nested import bind
 from landlens.functions.text import strip_contact
 from landlens.operators.joins import materialized
 
@@ -95,7 +96,7 @@ def select_offers(listings: DataFrame, mode: str) -> DataFrame:
         return filters.drop_multi_house(base)
     land = filters.drop_multi_lot(base)
     land = land.withColumn(
-        "land_category", building.land_category(attr.title_then_cut_description(land))
+        "land_category", bind(attr.title_then_cut_description(land), building.land_category)
     )
     return drop_built_up_land(land)
 

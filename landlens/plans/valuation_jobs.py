@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landlens.functions.nested import bind
 from landlens.functions.text import strip_contact
-from landlens.operators import address, attributes as attr, building, frontage, valuation
+from landlens.operators import address, attributes as attr, building, frontage, texts, valuation
 from landlens.plans import valuation as flow
 from landlens.session import fresh_dir
 from landlens.sources.comparables import read_comparables
@@ -37,21 +38,27 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.withColumn("description", strip_contact(F.col("description")))
 
 
+def _with_texts(df: DataFrame) -> DataFrame:
+    """``df`` with the text variants stored as columns, so each rule reads
+    them instead of rebuilding them (unused ones are pruned)."""
+    return texts.with_texts(df)
+
+
 # --- address ----------------------------------------------------------------------------
 
 
 def extract_street(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(df, street=frontage.street(df))
 
 
 def classify_frontage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(df, frontage=frontage.frontage(df))
 
 
 def extract_address_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(df, address_detail=frontage.address_detail(df, frontage.frontage(df)))
 
 
@@ -77,12 +84,12 @@ def standardize_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_lane_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(df, lane_width_m=building.lane_width(df, building.cut_lower_dot_text(df)))
 
 
 def extract_road_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     front = frontage.frontage(df)
     return _per_listing(
         df, road_distance_m=frontage.road_distance(df, attr.cut_lower_text(df), front)
@@ -93,29 +100,29 @@ def extract_road_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_house_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(df, shape=building.plot_shape(attr.cut_lower_text(df)))
 
 
 def estimate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(df, remaining_quality=building.remaining_quality(attr.cut_lower_text(df)))
 
 
 def estimate_build_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _cut(_listings(spark, tables_dir))
+    df = _with_texts(_cut(_listings(spark, tables_dir)))
     return _per_listing(df, build_cost_m2=building.construction_cost(df, attr.floors(df)))
 
 
 def estimate_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(
         df, footprint_m2=building.footprint(building.cut_description_lower(df), attr.area_m2(df))
     )
 
 
 def extract_floor_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     text = building.cut_description_lower(df)
     return _per_listing(
         df,
@@ -129,9 +136,9 @@ def extract_floor_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def categorize_land(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(
-        df, land_category=building.land_category(attr.title_then_cut_description(df))
+        df, land_category=bind(attr.title_then_cut_description(df), building.land_category)
     )
 
 
@@ -139,20 +146,20 @@ def drop_built_up_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings that are not built-up land (unknown category kept)."""
     df = _listings(spark, tables_dir)
     tagged = df.withColumn(
-        "land_category", building.land_category(attr.title_then_cut_description(df))
+        "land_category", bind(attr.title_then_cut_description(df), building.land_category)
     )
     return flow.drop_built_up_land(tagged)
 
 
 def classify_land_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(
         df, shape=building.plot_shape(attr.title_then_cut_description(df), default=None)
     )
 
 
 def classify_land_use(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(
         df, land_use=building.land_use(attr.title_then_cut_description(df), df["short_address"])
     )
@@ -160,7 +167,7 @@ def classify_land_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_building_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storeys, quality, cost and floor area of every listing read as land."""
-    df = _cut(_listings(spark, tables_dir))
+    df = _with_texts(_cut(_listings(spark, tables_dir)))
     text = building.cut_description_lower(df)
     category = building.land_category(attr.title_then_cut_description(df))
     defaults = building.land_defaults(
@@ -181,7 +188,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def location_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _listings(spark, tables_dir)
+    df = _with_texts(_listings(spark, tables_dir))
     lane = building.lane_width(df, building.cut_lower_dot_text(df))
     dist = frontage.road_distance(df, attr.cut_lower_text(df), frontage.frontage(df))
     return _per_listing(
