@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landlens.functions.nested import spec_value
 from landlens.functions.numbers import round2
-from landlens.functions.patterns import B, NW, U, W, WS, quote, words
+from landlens.functions.patterns import B, NW, U, W, WS, quote
 from landlens.functions.similarity import similarity
 from landlens.functions.text import trim_ws
 from landlens.operators import texts
@@ -429,5 +429,4 @@ __all__ = [
     "land_use",
     "land_category",
     "land_defaults",
-    "words",
 ]

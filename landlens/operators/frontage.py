@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landlens.functions.nested import spec_value
-from landlens.functions.patterns import B, NW, U, W, WS
+from landlens.functions.patterns import B, U, WS
 from landlens.functions.similarity import similarity
 from landlens.functions.text import title_case, trim_ws
 from landlens.operators import texts
@@ -425,4 +425,4 @@ def road_distance(df: DataFrame, text: Column, frontage_label: Column) -> Column
     )
 
 
-__all__ = ["street", "frontage", "street_signal", "address_detail", "road_distance", "NW", "W"]
+__all__ = ["street", "frontage", "street_signal", "address_detail", "road_distance"]
