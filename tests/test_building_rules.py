@@ -1,0 +1,80 @@
+"""Building, land and lane rules over the stored listings against plain Python."""
+
+from __future__ import annotations
+
+import pytest
+
+import building_rules as BR
+import python_rules as R
+from pyspark.sql import functions as F
+
+from landlens.operators import attributes as attr, building, frontage, texts
+from landlens.functions.nested import bind
+from landlens.sources.tables import load
+
+
+def _spark_values(df):
+    df = texts.with_texts(df)
+    cut = texts.with_texts(df.withColumn("description", texts.strip_contact(df["description"])))
+    out = df.select(
+        "url", "id",
+        building.lane_width(df, building.cut_lower_dot_text(df)).alias("lane"),
+        bind(attr.title_then_cut_description(df), building.land_category).alias("category"),
+        frontage.road_distance(df, attr.cut_lower_text(df), F.lit(None).cast("string")).alias("road"),
+    )
+    later = cut.select(
+        "url", "id",
+        building.plot_shape(attr.cut_lower_text(cut)).alias("house_shape"),
+        building.plot_shape(attr.title_then_cut_description(cut), default=None).alias("land_shape"),
+        building.remaining_quality(attr.cut_lower_text(cut)).alias("quality"),
+        building.land_use(attr.title_then_cut_description(cut), cut["short_address"]).alias("land_use"),
+        building.construction_cost(cut, attr.floors(cut)).alias("cost"),
+        building.footprint(building.cut_description_lower(cut), attr.area_m2(cut)).alias("footprint"),
+        building.floor_area(
+            building.cut_description_lower(cut),
+            building.footprint(building.cut_description_lower(cut), attr.area_m2(cut)),
+            attr.floors(cut),
+        ).alias("floor_area"),
+    )
+    return out.collect(), later.collect()
+
+
+def _python_values(row):
+    t = BR._texts(row)
+    area = R.area(row)
+    floors = R.floors(row)
+    fp = BR.footprint(t["desc_cut_lower"], area)
+    return {
+        "lane": BR.lane_width(row),
+        "category": BR.land_category(t["title_cut"]),
+        "road": BR.road_distance(row),
+        "house_shape": BR.shape(t["cut_lower"], building.DEFAULT_HOUSE_SHAPE),
+        "land_shape": BR.shape(t["title_cut"], None),
+        "quality": BR.quality(t["cut_lower"]),
+        "land_use": BR.land_use(t["title_cut"], row["short_address"]),
+        "cost": BR.construction_cost(row, floors),
+        "footprint": fp,
+        "floor_area": BR.floor_area(t["desc_cut_lower"], fp, floors),
+    }
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_building_rules_match_python(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    df = load(spark, folder, "listings_raw")
+    first, later = _spark_values(df)
+    got: dict[str, list] = {}
+    for rows in (first, later):
+        for r in rows:
+            for k, v in r.asDict().items():
+                if k not in ("url", "id"):
+                    got.setdefault(k, []).append((r["url"], r["id"] or "", v))
+    expected: dict[str, list] = {}
+    for row in df.collect():
+        for k, v in _python_values(row).items():
+            expected.setdefault(k, []).append((row["url"], row["id"] or "", v))
+    for column in expected:
+        exp = sorted(expected[column], key=lambda x: (x[0], x[1], repr(x[2])))
+        act = sorted(got[column], key=lambda x: (x[0], x[1], repr(x[2])))
+        bad = [(e, a) for e, a in zip(exp, act) if e[:2] != a[:2] or not R.same(e[2], a[2])]
+        assert not bad, (column, len(bad), bad[:3])
