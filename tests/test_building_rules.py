@@ -21,6 +21,9 @@ def _spark_values(df):
         building.lane_width(df, building.cut_lower_dot_text(df)).alias("lane"),
         bind(attr.title_then_cut_description(df), building.land_category).alias("category"),
         frontage.road_distance(df, attr.cut_lower_text(df), F.lit(None).cast("string")).alias("road"),
+        frontage.frontage(df).alias("frontage"),
+        frontage.street(df).alias("street"),
+        frontage.address_detail(df, frontage.frontage(df)).alias("detail"),
     )
     later = cut.select(
         "url", "id",
@@ -48,6 +51,9 @@ def _python_values(row):
         "lane": BR.lane_width(row),
         "category": BR.land_category(t["title_cut"]),
         "road": BR.road_distance(row),
+        "frontage": BR.frontage(row),
+        "street": BR.street(row),
+        "detail": BR.address_detail(row, BR.frontage(row)),
         "house_shape": BR.shape(t["cut_lower"], building.DEFAULT_HOUSE_SHAPE),
         "land_shape": BR.shape(t["title_cut"], None),
         "quality": BR.quality(t["cut_lower"]),
