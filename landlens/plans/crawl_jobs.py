@@ -20,7 +20,7 @@ from landlens.sources.listings import read_listings_path
 from landlens.sources.tables import load
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# SQL stating the expected result (DuckDB, tables as views under their names) of the jobs
 # whose result plain SQL states exactly; tests compare the jobs with it.
 
 # The stored URL list as it is.
