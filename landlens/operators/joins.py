@@ -24,14 +24,18 @@ def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder.
-
-    Used for a derived lookup table that is both size-checked and joined,
-    so the work behind it runs once and its lineage is cut (a lost executor
-    re-reads the stored copy instead of recomputing the scan).
+def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once and stored as Parquet in the shared folder.
+
+    Used for a derived table that is read more than once (size-checked and
+    joined, or looked up by several later steps), so the work behind it
+    runs once and its lineage is cut: a lost executor re-reads the stored
+    copy instead of recomputing the scan.  Writing a table computes the
+    plan a single time (an unpersisted reliable checkpoint would compute it
+    twice), and the stored columns are pruned and filtered at read time.
     """
-    from landlens.session import shared_dir
+    from landlens.session import fresh_dir
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
