@@ -7,8 +7,9 @@ checkpoint replays an unfinished batch into the same folder and no row is
 written twice.  The ingestion job keeps per-id state and appends through a
 file sink.  Parsing HTML, the costly step, runs once per arriving page.
 
-* ``run_frontier_stream`` keeps the parsed search pages and, after every
-  micro-batch, rebuilds and replaces the stored URL list from them.  The
+* ``run_frontier_stream`` keeps the parsed search pages (links and an HTML
+  digest next to the HTML) and, after every micro-batch, rebuilds and
+  replaces the stored URL list from their compact columns.  The
   stop page of a search can move when a late page arrives, so the list is
   derived from all parsed pages, never patched; it does not depend on the
   order or batching of arrivals.
@@ -63,23 +64,44 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 # --- URL list ----------------------------------------------------------------------------
 
 PARSED_SEARCH_SCHEMA = (
-    "search_url string, page_no int, html string, n_anchors int, "
+    "search_url string, page_no int, html string, html_sha string, n_anchors int, "
     "links array<struct<pos:int,href:string>>"
 )
+_PAGE = ["search_url", "page_no"]
 
 
 def frontier_from_parsed(parsed: DataFrame) -> DataFrame:
     """The URL list from parsed search pages that may hold repeats.
 
-    Identical page rows count once; the versions of one page are numbered
-    in binary order of their HTML, as a batch build numbers them.
+    Identical page rows count once (same HTML digest); the versions of one
+    page are numbered in binary order of their HTML, as a batch build
+    numbers them.  Only the compact columns are read for that, and the
+    HTML itself only for pages stored in more than one version.
     """
-    distinct = parsed.dropDuplicates(["search_url", "page_no", "html"])
-    versions = distinct.withColumn(
-        "version",
-        F.dense_rank().over(Window.partitionBy("search_url", "page_no").orderBy("html")) - 1,
+    compact = parsed.select(
+        *_PAGE, "html_sha", "n_anchors", "links"
+    ).dropDuplicates([*_PAGE, "html_sha"])
+    several = (
+        compact.groupBy(*_PAGE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(*_PAGE)
     )
-    return crawl.frontier_from_parsed_pages(versions.drop("html"))
+    if several.isEmpty():
+        versions = compact.withColumn("version", F.lit(0))
+    else:
+        order = (
+            parsed.join(several, _PAGE, "left_semi")
+            .select(*_PAGE, "html_sha", "html")
+            .dropDuplicates([*_PAGE, "html_sha"])
+            .withColumn(
+                "version",
+                F.dense_rank().over(Window.partitionBy(*_PAGE).orderBy("html")) - 1,
+            )
+            .drop("html")
+        )
+        versions = compact.join(order, [*_PAGE, "html_sha"], "left").withColumn(
+            "version", F.coalesce(F.col("version"), F.lit(0))
+        )
+    return crawl.frontier_from_parsed_pages(versions.drop("html_sha"))
 
 
 def run_frontier_stream(search_pages: DataFrame, state_dir: str, frontier_path: str,
@@ -95,7 +117,7 @@ def run_frontier_stream(search_pages: DataFrame, state_dir: str, frontier_path:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_search_pages_with_html(batch)
+        parsed = parse_search_pages_with_html(batch).withColumn("html_sha", F.sha2("html", 256))
         parsed.write.mode("overwrite").parquet(_batch_path(parsed_root, batch_id))
         stored = _stored(spark, parsed_root, PARSED_SEARCH_SCHEMA)
         write_url_frontier(frontier_from_parsed(stored), frontier_path)

@@ -94,3 +94,34 @@ def test_ingest_stream_keeps_earliest_fetch_per_id(spark, sf001):
     run_ingest_stream(_stream_of(spark, f"{work}/in", pages.schema), frontier, seen, store,
                       ckpt).awaitTermination()
     assert spark.read.parquet(store).count() == before
+
+
+def test_frontier_stream_orders_page_versions_like_batch(spark):
+    # Made-up search pages: page 1 is stored in two versions that arrive in
+    # different micro-batches; ranking depends on the versions' HTML order.
+    host = "https://nhadat.example"
+
+    def page(hrefs):
+        return "<html><body>" + "".join(
+            f'<a class="js__product-link-for-product-id" href="{h}">x</a>' for h in hrefs
+        ) + "</body></html>"
+
+    schema = "search_url string, page_no int, html string, fetched_at timestamp_ntz"
+    first = [(f"{host}/ban/", 1, page(["/b", "/0x"]), None), (f"{host}/ban/", 2, page(["/c"]), None)]
+    second = [(f"{host}/ban/", 1, page(["/a", "/b"]), None), (f"{host}/ban/", 2, page(["/c"]), None)]
+    work = tempfile.mkdtemp(prefix="frontier-versions-")
+    for i, rows in enumerate([first, second]):
+        part = f"{work}/in/_p{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(part)
+        (name,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        target = f"{work}/in/b{i}.parquet"
+        os.rename(f"{part}/{name}", target)
+        os.utime(target, (2_000_000 + i, 2_000_000 + i))
+    out = f"{work}/frontier"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    run_frontier_stream(stream, f"{work}/state", out).awaitTermination()
+    got = [(r["url"], r["ord"]) for r in read_url_frontier_path(spark, out).orderBy("ord").collect()]
+    whole = spark.createDataFrame(first + second, schema)
+    expected = [(r["url"], r["ord"]) for r in crawl.build_frontier(whole).orderBy("ord").collect()]
+    assert got == expected
+    assert [u for u, _ in got] == [f"{host}/a", f"{host}/b", f"{host}/0x", f"{host}/c"]
