@@ -16,11 +16,12 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landlens.schemas import SUMMARY_ITEM
+from landlens.operators.joins import checked_broadcast
 from landlens.session import ship_package
 
 # Elements without an end tag.
@@ -330,7 +331,7 @@ def _search_batches(link_class: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parsed = [parse_search_page(h, link_class) for h in batch["html"]]
-            out = batch[["search_url", "page_no", "version"]].copy()
+            out = batch[["search_url", "page_no", "html_sha"]].copy()
             out["n_anchors"] = [p["n_anchors"] for p in parsed]
             out["links"] = [p["links"] for p in parsed]
             yield out
@@ -355,23 +356,55 @@ SEARCH_FIELDS = T.StructType(
     ]
 )
 
+_PARSED_BY_DIGEST = T.StructType(
+    [
+        T.StructField("search_url", T.StringType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("html_sha", T.StringType()),
+    ]
+    + SEARCH_FIELDS.fields[3:]
+)
+_PAGE = ["search_url", "page_no"]
+
 
 def parse_search_pages(pages: DataFrame, link_class: str = PRODUCT_LINK_CLASS) -> DataFrame:
-    """Parse search pages once each; identical repeated rows count once.
+    """Parse search pages; identical repeated rows count once.
 
     Returns (search_url, page_no, version, n_anchors, links).  Different
     stored versions of one page are numbered from 0 in binary order of
-    their HTML.  De-duplication and versioning are one aggregation whose
-    map-side partial step drops repeats before the shuffle.
+    their HTML.  Each row is parsed where it lies (no HTML is shuffled) and
+    repeats are merged by an HTML digest; only pages stored in more than
+    one version are read again to order their versions.
     """
-    versions = pages.groupBy("search_url", F.col("page_no").cast("int").alias("page_no")).agg(
-        F.array_sort(F.collect_set("html")).alias("htmls")
+    ship_package(pages.sparkSession)
+    rows = pages.select(
+        "search_url",
+        F.col("page_no").cast("int").alias("page_no"),
+        F.sha2(F.col("html"), 256).alias("html_sha"),
+        "html",
     )
-    staged = versions.select(
-        "search_url", "page_no", F.posexplode("htmls").alias("version", "html")
+    parsed = rows.mapInPandas(_search_batches(link_class), _PARSED_BY_DIGEST).dropDuplicates(
+        [*_PAGE, "html_sha"]
+    )
+    versions = (
+        rows.select(*_PAGE, "html_sha").distinct()
+        .groupBy(*_PAGE).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(*_PAGE)
+    )
+    # Pages in several versions are few; the HTML of those alone is read again.
+    order = (
+        rows.join(checked_broadcast(versions), _PAGE, "left_semi")
+        .select(*_PAGE, "html_sha", "html")
+        .dropDuplicates([*_PAGE, "html_sha"])
+        .withColumn("version", F.dense_rank().over(Window.partitionBy(*_PAGE).orderBy("html")) - 1)
+        .drop("html")
+    )
+    return (
+        parsed.join(order, [*_PAGE, "html_sha"], "left")
+        .select(*_PAGE, F.coalesce(F.col("version"), F.lit(0)).cast("int").alias("version"),
+                "n_anchors", "links")
     )
-    ship_package(pages.sparkSession)
-    return staged.mapInPandas(_search_batches(link_class), SEARCH_FIELDS)
 
 
 def _search_rows(link_class: str):
