@@ -255,3 +255,22 @@ def test_attributes_do_not_depend_on_partitioning(spark, sf001):
     cols = [c for c in one.columns if c != "image_urls"]
     assert one.count() == many.count()
     assert one.select(cols).exceptAll(many.select(cols)).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["house", "land"])
+def test_valuation_plan_has_no_pairs_or_row_python(spark, sf001, mode):
+    from landlens.plans import valuation_jobs
+
+    job = valuation_jobs.clean_houses if mode == "house" else valuation_jobs.clean_land
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, operator
+
+
+@pytest.mark.parametrize("mode", ["house", "land"])
+def test_rule_projection_runs_without_python(spark, sf001, mode):
+    listings = spark.read.parquet(f"{sf001}/listings_raw.parquet")
+    plan = flow.listing_attributes(listings, mode)._jdf.queryExecution().executedPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                     "ArrowEvalPython", "MapInPandas"):
+        assert operator not in plan, operator
