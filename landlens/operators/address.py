@@ -256,8 +256,12 @@ def standardize_province(df: DataFrame, provinces: DataFrame, raw: str = "provin
 
     Unknown names pass through without the punctuation; NULL stays NULL.
     """
-    aliases = province_aliases(provinces).select(
-        F.col("alias").alias("_p_alias"), F.col("canonical").alias("_p_name")
+    # Stored once: it is both size-checked and joined.
+    aliases = materialized(
+        province_aliases(provinces).select(
+            F.col("alias").alias("_p_alias"), F.col("canonical").alias("_p_name")
+        ),
+        "province-aliases",
     )
     cleaned = F.translate(F.col(raw), PROVINCE_PUNCTUATION, "")
     return (
