@@ -229,6 +229,22 @@ def _likely_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     return a.join(b, apart & (estimate >= SIMILARITY - MARGIN)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents that ``link_documents`` keeps, with all their columns.
+
+    Of rows that repeat an id, the smallest stays.  Rows with a null id all stay.
+    """
+    linked = stored(link_documents(documents), "linked-documents")
+    dropped = stored(linked.filter("not kept").select("doc_id").distinct(), "dropped-ids")
+    repeated = stored(linked.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    kept = documents.join(checked_broadcast(dropped, 1_000_000), "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return kept.select(*documents.columns)
+    repeated = checked_broadcast(repeated, 1_000_000)
+    least = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*documents.columns)).alias("least"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(least.select("least.*"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents; one row a document."""
     return link_documents(load(spark, tables_dir, "documents"))
