@@ -52,8 +52,9 @@ class SequenceWriter:
     def add(self, ids: np.ndarray) -> None:
         self._waiting.append(ids.astype(self._type))
         self._count += len(ids)
-        if self._count >= BATCH_SEQUENCES * self._length:
-            self._write(self._count // self._length * self._length)
+        full = BATCH_SEQUENCES * self._length  # all batches but the last, so that positions give the batch
+        if self._count >= full:
+            self._write(self._count // full * full)
 
     def close(self) -> None:
         if self._count:
