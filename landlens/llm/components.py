@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(_directed(large), "links")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct("b", "m"))).alias("link"))
-        links = stored(_directed(small.select(F.col("link.a").alias("a"), F.col("link.m").alias("b"))), "links")
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        links = stored(_directed(small), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
