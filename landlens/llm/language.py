@@ -17,7 +17,7 @@ from landlens.session import ship_package
 from landlens.sources.tables import load
 
 #: Labelled rows to learn from, about so many per language.
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 2_000
 
 #: Words, and n-grams of each length, that a model keeps: those seen most often.
 MODEL_ENTRIES = 60_000
@@ -46,6 +46,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], counts: dict[tuple[int, str], list[int]]):
         self.languages = languages
         self._row = {gram: row for row, gram in enumerate(counts)}
+        self._words = {gram: row for (length, gram), row in self._row.items() if length == 0}
         table = np.array(list(counts.values()), np.float64).reshape(-1, len(languages))
         lengths = np.array([length for length, _ in counts], np.int64)
         for length in range(LONGEST + 1):
@@ -56,7 +57,7 @@ class LanguageModel:
 
     def word(self, word: str) -> np.ndarray:
         """Log frequency of a word by language, or the mean of its longest known n-grams."""
-        if (row := self._row.get((0, word))) is not None:
+        if (row := self._words.get(word)) is not None:
             return self._table[row]
         if (found := self._unseen.get(word)) is None:
             found = np.zeros(len(self.languages))
@@ -75,7 +76,12 @@ class LanguageModel:
         words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        scores = np.array(list(words.values()), np.float64) @ np.array([self.word(word) for word in words])
+        rows = np.array([self._words.get(word, -1) for word in words])
+        times = np.array(list(words.values()), np.float64)
+        known = rows >= 0
+        scores = times[known] @ self._table[rows[known]]
+        if not known.all():
+            scores = scores + sum(n * self.word(word) for word, n in words.items() if word not in self._words)
         best = int(scores.argmax())
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
