@@ -59,22 +59,24 @@ def from_stored(stored: DataFrame) -> DataFrame:
 
 
 def ingest(frontier: DataFrame, detail_pages: DataFrame, seen_ids: DataFrame, store: str,
-           start: int = 0, count: int | None = DEFAULT_BATCH, chunks: int = 1,
-           batch_key: str | None = None, batch_no: int | None = None,
-           stop_after: int | None = None) -> DataFrame:
+           batch_key: str, start: int = 0, count: int | None = DEFAULT_BATCH, chunks: int = 1,
+           batch_no: int | None = None, stop_after: int | None = None) -> DataFrame:
     """Append one batch of new listings to ``store`` exactly once.
 
     The batch is split into ``chunks`` by a hash of the page URL, and each
     chunk is committed atomically (see ``landlens.sources.store``).
-    Running it again with the same ``batch_key`` finishes a stopped run
-    and appends nothing that is already there.  ``stop_after`` commits at
+    ``batch_key`` names the batch: running it again with the same name
+    finishes a stopped run and appends nothing that is already there, so
+    every new batch needs a name of its own.  Listings that other batches
+    have stored count as seen, like those of ``seen_ids``.  ``stop_after`` commits at
     most that many chunks and returns, as a stop would.  Returns the raw
     listings of the batch committed so far.
     """
-    key = batch_key or f"s{start}-c{count or 0}"
     spark = frontier.sparkSession
+    others = listing_store.read_store(spark, store, STORED_LISTING, except_batch=batch_key)
+    seen = seen_ids.select("raw_id").unionByName(others.select(F.col("id").alias("raw_id")))
     records = materialized(
-        to_stored(new_listing_records(frontier, detail_pages, seen_ids, start, count), batch_no)
+        to_stored(new_listing_records(frontier, detail_pages, seen, start, count), batch_no)
         .withColumn("_chunk", F.pmod(F.xxhash64("url"), F.lit(chunks)))
     )
     if not records.isEmpty():
@@ -83,15 +85,15 @@ def ingest(frontier: DataFrame, detail_pages: DataFrame, seen_ids: DataFrame, st
             if stop_after is not None and done >= stop_after:
                 break
             rows = records.where(F.col("_chunk") == chunk).drop("_chunk")
-            target = listing_store.chunk_dir(store, key, chunk)
+            target = listing_store.chunk_dir(store, batch_key, chunk)
             if listing_store.is_committed(spark, target):
                 continue
             if rows.isEmpty():
                 _mark_empty(spark, target)
             else:
-                listing_store.commit_chunk(rows, store, key, chunk)
+                listing_store.commit_chunk(rows, store, batch_key, chunk)
             done += 1
-    return from_stored(listing_store.read_store(spark, store, STORED_LISTING, key))
+    return from_stored(listing_store.read_store(spark, store, STORED_LISTING, batch_key))
 
 
 def _mark_empty(spark, path: str) -> None:

@@ -175,7 +175,7 @@ def _ingest_inputs(spark: SparkSession, tables_dir: str):
 def ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fetch batch (first 3000 URLs) parsed, filtered and appended."""
     store = fresh_dir(spark, "listings")
-    return plan.ingest(*_ingest_inputs(spark, tables_dir), store=store)
+    return plan.ingest(*_ingest_inputs(spark, tables_dir), store=store, batch_key="first")
 
 
 def resume_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,10 +183,10 @@ def resume_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     left behind, then started again twice; the store ends as after one run."""
     store = fresh_dir(spark, "listings")
     frontier, pages, seen = _ingest_inputs(spark, tables_dir)
-    plan.ingest(frontier, pages, seen, store=store, chunks=4, stop_after=1)
+    plan.ingest(frontier, pages, seen, store=store, batch_key="first", chunks=4, stop_after=1)
     _leave_partial_chunk(spark, store)
-    plan.ingest(frontier, pages, seen, store=store, chunks=4)
-    return plan.ingest(frontier, pages, seen, store=store, chunks=4)
+    plan.ingest(frontier, pages, seen, store=store, batch_key="first", chunks=4)
+    return plan.ingest(frontier, pages, seen, store=store, batch_key="first", chunks=4)
 
 
 def _leave_partial_chunk(spark: SparkSession, store: str) -> None:
@@ -205,6 +205,7 @@ def crawl_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "detail_pages"),
         load(spark, tables_dir, "seen_ids"),
         store=store,
+        batch_key="first",
     )
 
 

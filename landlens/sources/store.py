@@ -65,11 +65,13 @@ def committed_chunks(spark: SparkSession, store: str, batch_key: str | None = No
     return sorted(out)
 
 
-def read_store(spark: SparkSession, store: str, schema, batch_key: str | None = None) -> DataFrame:
-    """All committed rows of the store (or of one batch)."""
+def read_store(spark: SparkSession, store: str, schema, batch_key: str | None = None,
+               except_batch: str | None = None) -> DataFrame:
+    """All committed rows of the store (or of one batch, or of all but one)."""
+    skipped = set(committed_chunks(spark, store, except_batch)) if except_batch else set()
     paths = [
         p for p in committed_chunks(spark, store, batch_key)
-        if _has_data(spark, p)
+        if p not in skipped and _has_data(spark, p)
     ]
     if not paths:
         return spark.createDataFrame([], schema)

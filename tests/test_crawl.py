@@ -156,10 +156,25 @@ def test_ingest_resumes_exactly_once(spark):
     seen = spark.createDataFrame([("2.0",)], "raw_id string")
     store = fresh_dir(spark, "store-test")
     # Stopped after one of three chunks, then started twice more.
-    plan.ingest(frontier, pages, seen, store=store, chunks=3, stop_after=1)
-    plan.ingest(frontier, pages, seen, store=store, chunks=3)
-    done = plan.ingest(frontier, pages, seen, store=store, chunks=3)
+    plan.ingest(frontier, pages, seen, store=store, batch_key="may", chunks=3, stop_after=1)
+    plan.ingest(frontier, pages, seen, store=store, batch_key="may", chunks=3)
+    done = plan.ingest(frontier, pages, seen, store=store, batch_key="may", chunks=3)
     ids = sorted(r["id"] for r in done.collect())
     assert ids == ["1", "3", "4", "5", "6"]
     stored = listing_store.read_store(spark, store, STORED_LISTING)
     assert stored.count() == 5
+
+
+def test_later_batches_add_to_the_same_store(spark):
+    pages = _detail_pages(spark, 8)
+    urls = lambda ids: spark.createDataFrame([(f"{HOST}/nha-pr{i}", i) for i in ids], "url string, ord bigint")
+    seen = spark.createDataFrame([("8",)], "raw_id string")
+    store = fresh_dir(spark, "store-test")
+    plan.ingest(urls([1, 2, 3]), pages, seen, store=store, batch_key="may", chunks=3)
+    # The second list repeats a stored listing; its batch is stopped and resumed.
+    second = urls([3, 4, 5, 6, 7, 8])
+    plan.ingest(second, pages, seen, store=store, batch_key="june", chunks=3, stop_after=1)
+    done = plan.ingest(second, pages, seen, store=store, batch_key="june", chunks=3)
+    assert sorted(r["id"] for r in done.collect()) == ["4", "5", "6", "7"]
+    stored = listing_store.read_store(spark, store, STORED_LISTING)
+    assert sorted(r["id"] for r in stored.collect()) == ["1", "2", "3", "4", "5", "6", "7"]
