@@ -28,8 +28,8 @@ MINIMA = BANDS * ROWS
 BITS = 4
 PLANE_WORDS = MINIMA // 64
 
-#: The estimate's standard error is at most 0.05, so that pairs this much below the limit are safe to drop.
-MARGIN = 0.3
+#: At the limit the estimate's standard error is 0.04: of such pairs, less than one in a million falls this far below.
+MARGIN = 0.2
 
 #: Rounds in which the members of a band meet the band's most connected text alone.
 STAR_ROUNDS = 2
@@ -168,7 +168,7 @@ def link_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     prints = stored(fingerprints(documents, id_column, text_column), "fingerprints")
     sets = prints.filter("digest is not null and doc_id is not null")
-    first = F.min(F.struct("doc_id", "bands", "signature")).alias("first")
+    first = F.min(F.struct("doc_id", "bands", "signature", "n_shingles")).alias("first")
     texts = stored(sets.groupBy("digest").agg(first).select("digest", "first.*"), "distinct-texts")
     copies = sets.select(F.col("doc_id").alias("a"), "digest").join(texts.select("digest", F.col("doc_id").alias("b")), "digest")
     links = copies.filter("a <> b").select("a", "b")
@@ -222,10 +222,13 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _likely_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Likely pairs of a band that lie in different components."""
-    signed = stored(members.join(texts.select("doc_id", "signature"), "doc_id"), "band-members")
+    signed = stored(members.join(texts.select("doc_id", "signature", "n_shingles"), "doc_id"), "band-members")
     a, b = signed.alias("a"), signed.alias("b")
     estimate = estimated_similarity(F.col("a.signature"), F.col("b.signature"))
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
+    # Sets of more different sizes cannot be similar enough.
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    apart &= F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)
     return a.join(b, apart & (estimate >= SIMILARITY - MARGIN)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
