@@ -31,6 +31,9 @@ PLANE_WORDS = MINIMA // 64
 #: At the limit the estimate's standard error is 0.04: of such pairs, less than one in a million falls this far below.
 MARGIN = 0.2
 
+#: Shingles are put in order by how often their bucket of hashes occurs; any order gives the same links.
+BUCKET_BITS = 20
+
 #: Rounds in which the members of a band meet the band's most connected text alone.
 STAR_ROUNDS = 2
 
@@ -157,9 +160,10 @@ def link_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
     Documents with equal sets are one text from the start.  Texts that share a
     band are candidates.  First every text of a band meets only the one that
     shares the most bands with others, usually the original of its copies, and
-    confirmed links are joined to components.  Then all pairs of a band that are
-    still in different components are compared by their signatures, and the
-    likely ones on full sets, so no link between components is missed.
+    confirmed links are joined to components.  Texts of a band that are
+    still in different components become pairs only if they also share one of
+    their rarest shingles, which similar sets always do (``rare_shingles``), so
+    a passage that very many texts quote makes no pairs and no link is missed.
 
     Null and empty texts have no shingles and link with nothing.  A row with a
     null id is kept, with a null component, and links nothing.  Rows that repeat
@@ -195,7 +199,7 @@ def link_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
         if members.isEmpty():
             break
     else:
-        pairs = _likely_pairs(members, texts)
+        pairs = _likely(_rare_pairs(members, bodies), texts)
         links = stored(links.unionByName(confirmed(pairs, bodies)), "links")
         components = connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("b"))
 
@@ -220,16 +224,60 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(estimate >= SIMILARITY - MARGIN).select("a", "b").distinct()
 
 
-def _likely_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likely pairs of a band that lie in different components."""
-    signed = stored(members.join(texts.select("doc_id", "signature", "n_shingles"), "doc_id"), "band-members")
-    a, b = signed.alias("a"), signed.alias("b")
-    estimate = estimated_similarity(F.col("a.signature"), F.col("b.signature"))
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-    # Sets of more different sizes cannot be similar enough.
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    apart &= F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)
-    return a.join(b, apart & (estimate >= SIMILARITY - MARGIN)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text: ``doc_id``, ``component``, ``size`` of its set, ``shingle``, ``rest``.
+
+    ``rest`` is how many of the set's shingles are as frequent or more, itself included.
+
+    Similar sets share at least ``SIMILARITY`` of the larger one.  So if each set
+    leaves out a little less than that share, the most frequent ones, one common
+    shingle is still left in both.  ``texts`` has ``doc_id``, ``component`` and ``text``.
+    """
+    shift = np.uint64(64 - BUCKET_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, shingles(text.as_py()) >> shift, 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["bucket", "n"])
+
+    buckets = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << BUCKET_BITS, np.int64)
+    frequency[buckets["bucket"].to_numpy()] = buckets["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column(2)):
+                found = shingles(text.as_py())
+                left = len(found) - int(np.ceil(SIMILARITY * len(found))) + 1
+                first = found[np.argsort(frequency[found >> shift], kind="stable")[:left]]
+                same = lambda value: pa.array(np.full(len(first), value, np.int64))
+                columns = [same(batch.column(0)[row].as_py()), same(batch.column(1)[row].as_py()), same(len(found))]
+                columns += [pa.array(first.view(np.int64)), pa.array(len(found) - np.arange(len(first)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "component", "size", "shingle", "rest"])
+
+    return texts.select("doc_id", "component", "text").mapInArrow(
+        rarest, "doc_id long, component long, size long, shingle long, rest long"
+    )
+
+
+def _rare_pairs(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Pairs of texts in different components that share a rare shingle and may be similar.
+
+    The rarest shingle that two sets share leaves at most ``rest`` shingles that
+    both can hold.  Copies with many changes of their own are told apart by that
+    count, before any text is compared.
+    """
+    apart = stored(members.select("doc_id", "component").distinct().join(bodies, "doc_id"), "texts-apart")
+    rare = stored(rare_shingles(apart), "rare-shingles")
+    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rare = stored(rare.join(shared.select("shingle"), "shingle"), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
+    met &= (1 + SIMILARITY) * F.least("a.rest", "b.rest") >= SIMILARITY * (F.col("a.size") + F.col("b.size"))
+    return a.join(b, met).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
