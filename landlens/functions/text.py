@@ -60,3 +60,24 @@ def title_case(col: Column) -> Column:
 def concat_text(*cols: Column, sep: str = "") -> Column:
     """Concatenate texts with NULL read as the empty string."""
     return F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in cols])
+
+
+def clauses(text: Column) -> Column:
+    """The distinct clauses of a text in lower case, each with single blanks between and around its words.
+
+    Punctuation, dashes and line ends part clauses; a comma or point within a
+    number does not, and such a comma becomes a point.
+    """
+    points = F.regexp_replace(F.lower(text), r"(?<=\d),(?=\d)", ".")
+    parted = F.regexp_replace(points, r"[,;!?()|•–+*=_\-\r\n]++|\.(?!\d)", " \n ")
+    return F.array_distinct(F.split(F.concat(F.lit(" "), F.regexp_replace(parted, U + r"[[\s:\"']&&[^\n]]++", " "), F.lit(" ")), "\n"))
+
+
+def any_term(clause: Column, terms: list[str]) -> Column:
+    """Whether a clause of ``clauses`` holds one of the terms as whole words."""
+    return clause.rlike(f" (?:{'|'.join(terms)}) ")
+
+
+def states(said: Column, terms: list[str], unless: list[str] | None = None) -> Column:
+    """Whether some clause holds one of the terms, and none of ``unless``."""
+    return F.coalesce(F.exists(said, lambda c: any_term(c, terms) & (~any_term(c, unless) if unless else F.lit(True))), F.lit(False))

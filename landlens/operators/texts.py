@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landlens.functions.patterns import U, WS
 from landlens.functions.text import concat_text, strip_contact, trim_ws
 
 _PREFIX = "_text_"
@@ -25,12 +24,6 @@ def _lower(df: DataFrame) -> Column:
     return trim_ws(F.lower(concat_text(df["title"], df["description"], sep=" ")))
 
 
-def _cost(df: DataFrame) -> Column:
-    text = F.lower(concat_text(df["title"], df["description"], sep=". "))
-    spaced = F.regexp_replace(text, r"[,+*\n]", " ")
-    return trim_ws(F.regexp_replace(spaced, U + WS + "+", " "))
-
-
 # name -> builder; each reads the current title and description of ``df``.
 VARIANTS: dict[str, Callable[[DataFrame], Column]] = {
     # lower(title + " " + description)
@@ -52,8 +45,6 @@ VARIANTS: dict[str, Callable[[DataFrame], Column]] = {
     "desc_cut_lower": lambda df: strip_contact(
         trim_ws(F.lower(F.coalesce(df["description"], F.lit(""))))
     ),
-    # lower(title + ". " + description), separators and white space as single spaces
-    "cost": _cost,
 }
 
 

@@ -96,7 +96,7 @@ def select_offers(listings: DataFrame, mode: str) -> DataFrame:
         return filters.drop_multi_house(base)
     land = filters.drop_multi_lot(base)
     land = land.withColumn(
-        "land_category", bind(attr.title_then_cut_description(land), building.land_category)
+        "land_category", bind(building.cut_lower_dot_text(land), building.land_category)
     )
     return drop_built_up_land(land)
 
@@ -115,13 +115,12 @@ def with_address_parts(df: DataFrame) -> DataFrame:
             "district_raw": address.district_raw(df),
             "ward_raw": address.ward_raw(df),
             "street": frontage.street(df),
-            "_street_signal": frontage.street_signal(texts.text(df, "dot"), df["short_address"]),
         }
     )
-    df = df.withColumn("frontage", frontage.frontage(df, F.col("_street_signal")))
+    df = df.withColumn("frontage", frontage.frontage(df))
     return df.withColumn(
         "address_detail", frontage.address_detail(df, F.col("frontage"))
-    ).drop("_street_signal")
+    )
 
 
 def with_official_address(df: DataFrame, provinces: DataFrame, districts: DataFrame,
@@ -188,7 +187,7 @@ def with_land_building(df: DataFrame) -> DataFrame:
         {
             **defaults,
             "shape": building.plot_shape(text, default=None),
-            "land_use": building.land_use(text, F.col("short_address")),
+            "land_use": building.land_use(building.cut_lower_dot_text(df), F.col("short_address")),
         }
     )
 
@@ -213,7 +212,7 @@ def listing_attributes(listings: DataFrame, mode: str = HOUSE) -> DataFrame:
     df = with_address_parts(df)
     df = with_common_attributes(df)
     # The building rules read the description without its contact block.
-    df = texts.with_texts(df, ["cut_lower", "title_cut", "desc_cut_lower", "cost"])
+    df = texts.with_texts(df, ["cut_lower", "title_cut", "desc_cut_lower", "dot"])
     df = with_house_building(df) if mode == HOUSE else with_land_building(df)
     return df.select(*_KEPT_FOR_OUTPUT)
 

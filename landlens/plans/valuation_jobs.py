@@ -138,7 +138,7 @@ def extract_floor_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categorize_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(
-        df, land_category=bind(attr.title_then_cut_description(df), building.land_category)
+        df, land_category=bind(building.cut_lower_dot_text(df), building.land_category)
     )
 
 
@@ -146,7 +146,7 @@ def drop_built_up_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings that are not built-up land (unknown category kept)."""
     df = _listings(spark, tables_dir)
     tagged = df.withColumn(
-        "land_category", bind(attr.title_then_cut_description(df), building.land_category)
+        "land_category", bind(building.cut_lower_dot_text(df), building.land_category)
     )
     return flow.drop_built_up_land(tagged)
 
@@ -161,7 +161,7 @@ def classify_land_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_land_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _with_texts(_listings(spark, tables_dir))
     return _per_listing(
-        df, land_use=building.land_use(attr.title_then_cut_description(df), df["short_address"])
+        df, land_use=building.land_use(building.cut_lower_dot_text(df), df["short_address"])
     )
 
 
@@ -169,7 +169,7 @@ def land_building_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storeys, quality, cost and floor area of every listing read as land."""
     df = _with_texts(_cut(_listings(spark, tables_dir)))
     text = building.cut_description_lower(df)
-    category = building.land_category(attr.title_then_cut_description(df))
+    category = building.land_category(building.cut_lower_dot_text(df))
     defaults = building.land_defaults(
         category,
         building.remaining_quality(attr.cut_lower_text(df)),

@@ -162,12 +162,12 @@ CASES = [
     (17, dict(description="80m2 thổ cư", main_info=[item("Diện tích", "100 m²")]), "footprint", 100.0),
     (18, dict(description="đất trồng, đất vườn", main_info=[item("Diện tích", "100 m²")]), "footprint", None),
     (19, dict(description="diện tích sàn 180m2"), "floor_area", 180.0),
-    (20, dict(description="diện tích sàn 1.200m2"), "floor_area", 1.2),
+    (20, dict(description="diện tích sàn 1.200m2"), "floor_area", 1200.0),
     (21, dict(description="đất có nhà cấp 4"), "category", 1),
     (22, dict(description="đất có xưởng"), "category", 2),
-    (23, dict(description="đất có villa"), "category", 1),
-    (24, dict(description="đất có nhà vườn"), "category", 0),
-    (25, dict(description="đất có nhàng"), "category", None),
+    (23, dict(description="đất có villa"), "category", 2),
+    (24, dict(description="đất có nhà vườn"), "category", 1),
+    (25, dict(description="đất có nhàng"), "category", 0),
     (26, dict(description="sổ đỏ"), "category", 0),
     (27, dict(other_info=[spec("Đường vào", "4,5 m")]), "lane", 4.5),
     (28, dict(other_info=[spec("Đường vào", "20 m")]), "lane", None),
@@ -176,17 +176,33 @@ CASES = [
     (31, dict(other_info=[spec("Đường vào", "1,2 km")]), "road", 1200.0),
     (32, dict(description="cách đường lớn 100m"), "road", 100.0),
     (33, dict(description="ngõ nông"), "road", 20.0),
-    (34, dict(description="50m ra đường Cầu Giấy"), "road", None),
+    (34, dict(description="50m ra đường Cầu Giấy"), "road", 50.0),
     (35, dict(address="12/3 Lê Lợi"), "frontage", "Mặt ngõ"),
     (36, dict(description="nhà hxh"), "frontage", "Mặt ngõ"),
     (37, dict(description="sổ đỏ"), "frontage", None),
     (38, dict(description="Nhà mặt phố Hai Bà Trưng, kinh doanh tốt"), "frontage", "Mặt phố"),
     (39, dict(description="nhà gần mặt phố Hai Bà Trưng"), "frontage", None),
-    (40, dict(address="Phường Linh Trung, Thành phố Thủ Đức"), "street", "Phố Thủ Đức"),
+    (40, dict(address="Phường Linh Trung, Thành phố Thủ Đức"), "street", None),
     (41, dict(address="Đường Lê Lợi, Phường 1"), "street", "Đường Lê Lợi"),
     (42, dict(address="Số 12, Đường Lê Lợi, Phường 1, Quận 3"), "detail", "Số 12"),
     (43, dict(address="12 Nguyễn Trãi, Phường 1, Quận 3, Hồ Chí Minh"), "detail", "12 Nguyễn Trãi"),
     (44, dict(description="nhà ngõ rộng", address=None), "frontage", None),
+    (45, dict(description="Nhà mặt phố Huế. " * 6), "frontage", "Mặt phố"),
+    (46, dict(description="mặt phố Lê Lợi, có hẻm xe hơi"), "frontage", "Drop"),
+    (47, dict(description="đường lớn cách " + "-" * 10_000), "road", None),
+    (48, dict(description="ngay cửa ngõ phía tây"), "frontage", None),
+    (49, dict(address=r"Đường \E Lê [, Quận 3", description=r"mặt phố \E Lê ["), "street", r"Đường \E Lê ["),
+    (50, dict(description="đất 50m2, tổng sàn: 180,5 m²"), "floor_area", 180.5),
+    (51, dict(description="cách hầm chui 200m", other_info=[spec("Số tầng", "3")]), "cost", 8_221_171),
+    (52, dict(title="Bán nhà phố Hàng Bông giá tốt"), "street", "Phố Hàng Bông"),
+    (53, dict(address="Đường 3/2, Quận 3", description="sổ đỏ"), "frontage", None),
+    (54, dict(description="cách đường rộng 12m"), "road", None),
+    (55, dict(description="cách chợ 300m, ra đường chính 80m"), "road", 80.0),
+    (56, dict(description="nhà trệt, sổ đỏ"), "cost", 4_000_000),
+    (57, dict(description="nhà trệt 2 lầu", other_info=[spec("Số tầng", "3")]), "cost", 8_221_171),
+    (58, dict(description="gần đất rừng"), "land_use", "Đất ở"),
+    (59, dict(description="có sẵn nhà xưởng 500m2"), "category", 2),
+    (60, dict(address="Đường Nguyễn Thị Minh Khai Phường 6, Quận 3"), "street", "Đường Nguyễn Thị Minh Khai"),
 ]
 
 
@@ -202,10 +218,10 @@ def attribute_rows(spark):
         building.plot_shape(text, default=None).alias("land_shape"),
         building.remaining_quality(attr.cut_lower_text(df)).alias("quality"),
         building.construction_cost(df, attr.floors(df)).alias("cost"),
-        building.land_use(text, df["short_address"]).alias("land_use"),
+        building.land_use(building.cut_lower_dot_text(df), df["short_address"]).alias("land_use"),
         building.footprint(desc, attr.area_m2(df)).alias("footprint"),
         building.floor_area(desc, building.footprint(desc, attr.area_m2(df)), attr.floors(df)).alias("floor_area"),
-        building.land_category(text).alias("category"),
+        building.land_category(building.cut_lower_dot_text(df)).alias("category"),
         building.lane_width(df, building.cut_lower_dot_text(df)).alias("lane"),
         frontage.road_distance(df, attr.cut_lower_text(df), front).alias("road"),
         front.alias("frontage"),
