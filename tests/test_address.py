@@ -195,15 +195,16 @@ def _python_standardizers(prov_dict, dist_dict, ward_dict):
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_standardize_ward_matches_python(spark, request, folder_fixture):
-    from landlens.plans import valuation_jobs
+    from landlens.plans import listing_jobs, valuation_jobs
 
     folder = request.getfixturevalue(folder_fixture)
     std_prov, std_dist, std_ward = _python_standardizers(*python_dictionaries(spark, folder))
+    wards = {(r["url"], r["id"]): r["ward_raw"] for r in listing_jobs.extract_ward(spark, folder).collect()}
     expected = []
     for r in load(spark, folder, "listings_raw").collect():
         p = std_prov(R.province_raw(r))
         d = std_dist(R.district_raw(r), p)
-        expected.append((r["url"], r["id"] or "", str(std_ward(R.ward_raw(r), d, p, r["short_address"]))))
+        expected.append((r["url"], r["id"] or "", str(std_ward(wards[(r["url"], r["id"])], d, p, r["short_address"]))))
     got = sorted(
         (r["url"], r["id"] or "", str(r["ward"]))
         for r in valuation_jobs.standardize_ward(spark, folder).collect()

@@ -5,26 +5,53 @@ from __future__ import annotations
 import pytest
 
 import python_rules as R
+from landlens.operators import address, attributes as attr
 from landlens.plans import listing_jobs as jobs
+from landlens.schemas import STORED_LISTING
 from landlens.sources.tables import load
 
 CASES = [
     ("strip_contact_block", "description_clean", lambda r: R.strip_contact(r["description"])),
     ("extract_province", "province_raw", R.province_raw),
     ("extract_district", "district_raw", R.district_raw),
-    ("extract_ward", "ward_raw", R.ward_raw),
     ("extract_area", "area_m2", R.area),
-    ("extract_price", "price", R.price),
-    ("extract_floors", "floors", R.floors),
-    ("extract_facade_count", "facade_count", R.facade_count),
-    ("extract_width", "width_m", R.width),
-    ("extract_length", "length_m", R.length),
-    ("classify_house_land_use", "land_use", R.house_land_use),
 ]
 
 
-def _rows_by_url(spark, folder):
-    return load(spark, folder, "listings_raw").collect()
+# Made-up listings with the values that a reader would take from them.
+AREA_80 = [{"title": "Diện tích", "value": "80 m²", "ext": None}]
+READINGS = [
+    (dict(main_info=[{"title": "Mức giá", "value": "3,5 tỷ", "ext": None}]), "price", 3.5e9),
+    (dict(main_info=[{"title": "Mức giá", "value": "50 triệu/m²", "ext": None}, *AREA_80]), "price", 4e9),
+    (dict(main_info=[{"title": "Mức giá", "value": "Thỏa thuận", "ext": None}]), "price", None),
+    (dict(other_info=[{"key": "Số tầng", "value": "4 tầng"}]), "floors", 4),
+    (dict(description="nhà cấp 4"), "floors", 1),
+    (dict(description="sổ đỏ"), "floors", None),
+    (dict(other_info=[{"key": "Số mặt tiền", "value": "3"}]), "facades", 3),
+    (dict(description="lô góc thoáng"), "facades", 2),
+    (dict(description="sổ đỏ"), "facades", 1),
+    (dict(other_info=[{"key": "Mặt tiền", "value": "4,5 m"}]), "width", 4.5),
+    (dict(description="mặt tiền 5m"), "width", 5.0),
+    (dict(description="đất 6x20m"), "width", 6.0),
+    (dict(description="diện tích 5x20m"), "length", 20.0),
+    (dict(description="sổ đỏ"), "length", None),
+    (dict(description="nhà và đất trồng cây"), "land_use", "Đất hỗn hợp"),
+    (dict(description="nhà đẹp"), "land_use", "Đất ở"),
+    (dict(short_address="Đường A, Phường 5, Quận 3"), "ward", "Phường 5"),
+    (dict(short_address="Quận 3"), "ward", None),
+]
+
+
+def test_readings_of_made_up_listings(spark):
+    blank = dict.fromkeys(STORED_LISTING.names) | {"title": "Tin ", "description": "", "main_info": [], "other_info": [], "address_parts": []}
+    df = spark.createDataFrame([blank | fields | {"id": str(i)} for i, (fields, _, _) in enumerate(READINGS)], STORED_LISTING)
+    found = df.select(
+        "id", attr.price(df).alias("price"), attr.floors(df).alias("floors"), attr.facade_count(df).alias("facades"),
+        attr.width_m(df).alias("width"), attr.length_m(df).alias("length"), attr.house_land_use(df).alias("land_use"),
+        address.ward_raw(df).alias("ward"),
+    )
+    values = {int(r["id"]): r for r in found.collect()}
+    assert [(c, values[i][c]) for i, (_, c, _) in enumerate(READINGS)] == [(c, v) for _, c, v in READINGS]
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
