@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landlens.functions.nested import first_item_value, spec_entries, spec_value
+from landlens.functions.nested import first_item_value, has_spec, spec_entries, spec_value
 from landlens.functions.numbers import first_int, local_number, prose_number, round2
 from landlens.functions.patterns import B, U, W, words
 from landlens.functions.text import strip_contact, trim_ws
@@ -177,9 +177,9 @@ def width_from_text(text: Column) -> Column:
 
 
 def width_m(df: DataFrame) -> Column:
-    """Frontage width: spec "Mặt tiền" (final even when unparseable), else text."""
+    """Frontage width: spec "Mặt tiền" (final even when null or unparseable), else text."""
     spec = spec_value(df["other_info"], "Mặt tiền")
-    return F.when(spec.isNotNull(), local_number(spec)).otherwise(
+    return F.when(has_spec(df["other_info"], "Mặt tiền"), local_number(spec)).otherwise(
         width_from_text(cut_lower_text(df))
     )
 

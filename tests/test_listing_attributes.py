@@ -31,6 +31,7 @@ READINGS = [
     (dict(description="lô góc thoáng"), "facades", 2),
     (dict(description="sổ đỏ"), "facades", 1),
     (dict(other_info=[{"key": "Mặt tiền", "value": "4,5 m"}]), "width", 4.5),
+    (dict(description="mặt tiền 5m", other_info=[{"key": "Mặt tiền", "value": None}]), "width", None),
     (dict(description="mặt tiền 5m"), "width", 5.0),
     (dict(description="đất 6x20m"), "width", 6.0),
     (dict(description="diện tích 5x20m"), "length", 20.0),
