@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.llm.files import stored
+from landlens.operators.joins import checked_broadcast
 from landlens.sources.tables import load
 
 #: Rules as (host and path prefix, verdict); a rule holds for its host and all subdomains.
@@ -21,13 +24,19 @@ RULES = [
     ("net/fr/", "block"),
 ]
 
-#: Labelled URLs to learn from, about so many, and suffixes whose statistics are kept.
+#: Labelled URLs to learn from, about so many.
 SAMPLE_URLS = 20_000
-SUFFIXES = 2_000
+
+#: Parts of a URL whose blocked URLs are counted, and the columns that name them.
+PARTS = {"domain": ["domain"], "folder": ["folder"], "suffix": ["domain", "folder"]}
+
+#: What may be known of a new URL's parts. Every example is learnt in each of these ways.
+KNOWN_PARTS = [["domain", "folder", "suffix"], ["domain", "folder"], ["domain"], ["folder"], []]
 
 FEATURES = [
     "url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio", "hyphens",
-    "entropy", "n_parameters", "query_length", "has_fragment", "suffix_blocked", "suffix_seen",
+    "entropy", "n_parameters", "query_length", "has_fragment",
+    *(f"{part}_{feature}" for part in PARTS for feature in ("blocked", "seen")),
 ]
 
 
@@ -67,7 +76,7 @@ def entropy(text: Column) -> Column:
 
 
 def lexical_features(urls: DataFrame) -> DataFrame:
-    """Add the features that a URL has by itself, and its ``suffix``, to ``url``, ``host`` and ``path``."""
+    """Add the features that a URL has by itself, its top-level ``domain`` and first ``folder`` to ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
     count = lambda pattern, text=url: F.regexp_count(text, F.lit(pattern)).cast("double")
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
@@ -84,64 +93,97 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "n_parameters": count("[^&]+", query),
             "query_length": F.length(query).cast("double"),
             "has_fragment": F.contains(url, F.lit("#")).cast("double"),
-            "suffix": F.concat_ws(
-                " ", F.substring_index("host", ".", -1), F.regexp_extract("path", "^/([^/]*)/", 1)
-            ),
+            "domain": F.substring_index("host", ".", -1),
+            "folder": F.regexp_extract("path", "^/([^/]*)/", 1),
         }
     )
 
 
+def suffix_counts(labelled: DataFrame) -> DataFrame:
+    """How many URLs of each ``domain`` and ``folder`` were ``blocked`` and ``seen``, by ``half``."""
+    return labelled.groupBy("domain", "folder", "half").agg(F.sum("label").alias("blocked"), F.count("*").cast("double").alias("seen"))
+
+
+def with_shares(urls: DataFrame, counts: DataFrame, known: Column) -> DataFrame:
+    """Add how often each part of a URL was blocked and seen; parts that are not in ``known`` count as new.
+
+    ``counts`` has ``blocked`` and ``seen`` by ``domain`` and ``folder``.  If the
+    suffix is to be new, its URLs are left out of the other parts' counts too.
+    """
+    for part, names in reversed(PARTS.items()):
+        own = counts.groupBy(*names).agg(F.sum("blocked").alias(f"_{part}_blocked"), F.sum("seen").alias(f"_{part}_seen"))
+        urls = urls.join(checked_broadcast(own), names, "left")
+    count = lambda name: F.coalesce(name, F.lit(0.0))
+    shares = {}
+    for part in PARTS:
+        blocked, seen = (
+            F.when(F.array_contains(known, part), count(f"_{part}_{n}") - F.when(F.array_contains(known, "suffix"), 0.0).otherwise(count(f"_suffix_{n}")))
+            .otherwise(0.0) for n in ("blocked", "seen")
+        )
+        shares |= {f"{part}_blocked": (blocked + 1) / (seen + 2), f"{part}_seen": F.log1p(seen)}
+    return urls.withColumns(shares).drop(*(f"_{part}_{n}" for part in PARTS for n in ("blocked", "seen")))
+
+
+def learn(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """Fit trees to ``url``, ``host``, ``path`` and ``label`` (1 for blocked), or return None if all labels are alike.
+
+    The result adds ``p_block`` to rows of ``url``, ``host`` and ``path``.  The
+    URLs are halved by a hash, and the examples of each half take the statistics
+    of their parts from the other, so none meets its own label there.  Rules often
+    cover a whole domain or folder, and the URLs left to judge then lie in
+    others.  So the trees see each example also as if some of its parts were new.
+    """
+    labelled = labelled.distinct()
+    share = F.lit(SAMPLE_URLS) / F.greatest(F.lit(1), F.lit(labelled.count()))
+    half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
+    sample = stored(
+        lexical_features(labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)).withColumn("half", half), "labelled-urls"
+    )
+    if sample.select("label").distinct().count() < 2:
+        return None
+    counts = stored(suffix_counts(sample), "url-suffixes")
+    ways = F.explode(F.array(*(F.array(*map(F.lit, parts)).cast("array<string>") for parts in KNOWN_PARTS)))
+    first, second = (
+        with_shares(sample.filter(F.col("half") == own).withColumn("known", ways), counts.filter(F.col("half") != own), F.col("known")) for own in (0, 1)
+    )
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    examples = assembler.transform(first.unionByName(second)).select("features", "label").cache()
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(examples)
+    examples.unpersist()
+
+    def score(urls: DataFrame) -> DataFrame:
+        shares = with_shares(lexical_features(urls), counts, F.array(*map(F.lit, PARTS)))
+        return PipelineModel([assembler, trees]).transform(shares).withColumn("p_block", vector_to_array("probability")[1])
+
+    return score
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str]] = RULES, key: str = "page_id") -> DataFrame:
     """Judge the ``url`` of every row.
 
     Returns ``key``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block)
     and ``p_block``, the trees' probability where no rule fits.  The trees learn
-    from about ``SAMPLE_URLS`` URLs on which rules have ruled, chosen by a hash of
-    the URL, and from how often each suffix (top-level domain and first folder)
-    was blocked among them.  If the rules label fewer than two kinds of URL, there
-    is nothing to learn and the rest is allowed.
+    from the URLs on which rules have ruled (``learn``).  If the rules label fewer
+    than two kinds of URL, there is nothing to learn and the rest is allowed.
 
     Null URLs and those without ``://`` have an empty host and path and no rule.
     Repeated rows are judged alike, an empty table gives no rows, and other
     columns are ignored.
     """
-    spark = pages.sparkSession
     judged = (
         pages.select(F.col(key).alias("key"), F.col("url").cast("string").alias("url"))
         .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
         .withColumn("by_rule", matching_rule(F.col("host"), F.col("path"), rules))
     )
-    labelled = judged.filter("by_rule is not null").select("url", "host", "path", (F.col("by_rule.verdict") == "block").cast("double").alias("label")).distinct()
-    share = F.lit(SAMPLE_URLS) / F.greatest(F.lit(1), F.lit(labelled.count()))
-    sample = stored(
-        lexical_features(labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)), "labelled-urls"
-    )
+    score = learn(judged.filter("by_rule is not null").select("url", "host", "path", (F.col("by_rule.verdict") == "block").cast("double").alias("label")))
     known = judged.withColumns({"rule": F.col("by_rule.rule"), "verdict": F.col("by_rule.verdict")})
     columns = [F.col("key").alias(key), "host", "path", "rule"]
-    if sample.select("label").distinct().count() < 2:
+    if score is None:
         return known.select(*columns, F.coalesce("verdict", F.lit("allow")).alias("verdict"), F.lit(None).cast("double").alias("p_block"))
 
-    suffixes = stored(
-        sample.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").cast("double").alias("seen"))
-        .orderBy(F.desc("seen"), "suffix").limit(SUFFIXES),
-        "url-suffixes",
-    )
-
-    def with_suffixes(urls: DataFrame, own: Column) -> DataFrame:
-        """Suffix statistics without the row's own label, as a new URL has none."""
-        seen, blocked = F.coalesce("seen", F.lit(0.0)), F.coalesce("blocked", F.lit(0.0))
-        left = F.greatest(seen - F.when(own.isNotNull(), 1.0).otherwise(0.0), F.lit(0.0))
-        rate = (F.greatest(blocked - F.coalesce(own, F.lit(0.0)), F.lit(0.0)) + 1) / (left + 2)
-        return urls.join(F.broadcast(suffixes), "suffix", "left").withColumns({"suffix_blocked": rate, "suffix_seen": F.log1p(left)})
-
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = assembler.transform(with_suffixes(sample, F.col("label"))).select("features", "label").cache()
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(examples)
-    examples.unpersist()
     # Only URLs without a rule need the trees; the features of others are not computed.
-    open_urls = known.withColumn("url", F.when(F.col("verdict").isNull(), F.col("url")))
-    scored = PipelineModel([assembler, trees]).transform(with_suffixes(lexical_features(open_urls), F.lit(None).cast("double")))
-    p_block = F.when(F.col("verdict").isNull(), vector_to_array("probability")[1])
+    scored = score(known.withColumn("url", F.when(F.col("verdict").isNull(), F.col("url"))))
+    p_block = F.when(F.col("verdict").isNull(), F.col("p_block"))
     return scored.select(
         *columns, F.coalesce("verdict", F.when(p_block > 0.5, "block").otherwise("allow")).alias("verdict"), p_block.alias("p_block")
     )

@@ -66,6 +66,16 @@ def test_url_rules(spark):
     assert urls.judge(pages.limit(0)).count() == 0
 
 
+def test_urls_without_a_rule_follow_their_domain(spark):
+    """Made-up domains, of which every other one is blocked, each with two folders that no rule names."""
+    verdicts = {f"d{i}": ("allow", "block")[i % 2] for i in range(8)}
+    rules = [(f"{domain}/f{folder}/", verdict) for domain, verdict in verdicts.items() for folder in range(6)]
+    rows = [(i, f"http://h{i % 7}.d{i % 8}/f{i // 8 % 8}/{i}") for i in range(1280)]
+    found = urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).filter("rule is null").collect()
+    assert len(found) == 320
+    assert all(r.verdict == verdicts[r.host.split(".")[1]] for r in found)
+
+
 def test_archives_round_trip(spark):
     rows = [(3, "http://a/ é", "<p>đ</p>"), (1, None, "<p>đ</p>"), (2, "u", None), (4, "u\r\nX: y", ""), (5, "u", "x" * 100_000), (None, "u", "<p>đ</p>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
