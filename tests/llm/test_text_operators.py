@@ -111,6 +111,18 @@ def test_personal_data_equals_plain_patterns(spark):
     assert found[0].clean is None and found[1].clean == ""
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    """Specimen account numbers of no real account, with made-up text around them."""
+    spain, austria, belgium, norway = "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "NO93 8601 1117 947"
+    texts = {
+        f"{spain} BIC CAIXESBB": [spain], f"to {austria} SWIFT or {belgium} 100 EUR": [austria, belgium], f"{spain} {austria} IBAN {belgium} {norway} NOK": [spain, austria, belgium, norway],
+        f"REF AB12 CDEF 1234 {spain}": [spain], f"{spain}7 and {spain[:-1]}3": [],
+    }
+    rows = [(i, text) for i, text in enumerate(texts)]
+    found = pii.with_spans(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[r.text[s.start : s.end] for s in r.spans if s.kind == "iban"] for r in found] == list(texts.values())
+
+
 def test_language_of_unseen_texts(spark):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("the house and the garden", "en"), ("das Haus und der Garten", "de"), (None, "en"), ("who", None)] * 5)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id")
