@@ -24,7 +24,7 @@ RULES = [
     ("net/fr/", "block"),
 ]
 
-#: Labelled URLs to learn from, about so many.
+#: Labelled URLs to fit the trees to, about so many; statistics count all of them.
 SAMPLE_URLS = 20_000
 
 #: Parts of a URL whose blocked URLs are counted, and the columns that name them.
@@ -76,7 +76,7 @@ def entropy(text: Column) -> Column:
 
 
 def lexical_features(urls: DataFrame) -> DataFrame:
-    """Add the features that a URL has by itself, its top-level ``domain`` and first ``folder`` to ``url``, ``host`` and ``path``."""
+    """Add the features that a URL has by itself to ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
     count = lambda pattern, text=url: F.regexp_count(text, F.lit(pattern)).cast("double")
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
@@ -93,12 +93,15 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "n_parameters": count("[^&]+", query),
             "query_length": F.length(query).cast("double"),
             "has_fragment": F.contains(url, F.lit("#")).cast("double"),
-            "domain": F.substring_index("host", ".", -1),
-            "folder": F.regexp_extract("path", "^/([^/]*)/", 1),
         }
     )
 
 
+def with_parts(urls: DataFrame) -> DataFrame:
+    """Add the top-level ``domain`` and the first ``folder`` to ``host`` and ``path``."""
+    return urls.withColumns({"domain": F.substring_index("host", ".", -1), "folder": F.regexp_extract("path", "^/([^/]*)/", 1)})
+
+
 def suffix_counts(labelled: DataFrame) -> DataFrame:
     """How many URLs of each ``domain`` and ``folder`` were ``blocked`` and ``seen``, by ``half``."""
     return labelled.groupBy("domain", "folder", "half").agg(F.sum("label").alias("blocked"), F.count("*").cast("double").alias("seen"))
@@ -133,15 +136,14 @@ def learn(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
     cover a whole domain or folder, and the URLs left to judge then lie in
     others.  So the trees see each example also as if some of its parts were new.
     """
-    labelled = labelled.distinct()
-    share = F.lit(SAMPLE_URLS) / F.greatest(F.lit(1), F.lit(labelled.count()))
     half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
-    sample = stored(
-        lexical_features(labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)).withColumn("half", half), "labelled-urls"
-    )
-    if sample.select("label").distinct().count() < 2:
+    labelled = with_parts(labelled.distinct()).withColumn("half", half)
+    counts = stored(suffix_counts(labelled), "url-suffixes")
+    total = counts.agg(F.sum("seen").alias("seen"), F.sum("blocked").alias("blocked")).first()
+    if not total.seen or total.blocked in (0, total.seen):
         return None
-    counts = stored(suffix_counts(sample), "url-suffixes")
+    chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < SAMPLE_URLS / total.seen * 1_000_000
+    sample = stored(lexical_features(labelled.filter(chosen)), "labelled-urls")
     ways = F.explode(F.array(*(F.array(*map(F.lit, parts)).cast("array<string>") for parts in KNOWN_PARTS)))
     first, second = (
         with_shares(sample.filter(F.col("half") == own).withColumn("known", ways), counts.filter(F.col("half") != own), F.col("known")) for own in (0, 1)
@@ -152,7 +154,7 @@ def learn(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
     examples.unpersist()
 
     def score(urls: DataFrame) -> DataFrame:
-        shares = with_shares(lexical_features(urls), counts, F.array(*map(F.lit, PARTS)))
+        shares = with_shares(lexical_features(with_parts(urls)), counts, F.array(*map(F.lit, PARTS)))
         return PipelineModel([assembler, trees]).transform(shares).withColumn("p_block", vector_to_array("probability")[1])
 
     return score

@@ -76,6 +76,14 @@ def test_urls_without_a_rule_follow_their_domain(spark):
     assert all(r.verdict == verdicts[r.host.split(".")[1]] for r in found)
 
 
+def test_url_statistics_count_every_labelled_url(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 200)
+    rows = [(f"http://a.b/{i % 500}/{i}", "a.b", f"/{i % 500}/{i}", float(i % 2)) for i in range(2000)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, label double")
+    found = urls.learn(labelled)(labelled.drop("label").limit(500)).select("suffix_seen", "domain_seen").distinct().collect()
+    assert [(round(np.expm1(r.suffix_seen)), round(np.expm1(r.domain_seen))) for r in found] == [(4, 2000)]
+
+
 def test_archives_round_trip(spark):
     rows = [(3, "http://a/ é", "<p>đ</p>"), (1, None, "<p>đ</p>"), (2, "u", None), (4, "u\r\nX: y", ""), (5, "u", "x" * 100_000), (None, "u", "<p>đ</p>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
