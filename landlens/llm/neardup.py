@@ -128,18 +128,18 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: s
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose full shingle sets are similar enough.
 
-    ``b`` may be the same text in very many pairs; rows arrive in its order, so
-    its set is built once for all of them in a task.
+    ``b`` may be the same text in very many pairs; its set is built anew only
+    when the text changes from one row to the next.  An id may have several texts.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, other = None, np.zeros(0, np.uint64)
         for batch in batches:
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             keep = []
-            for row, of_b in enumerate(b):
-                if of_b != last:
-                    last, other = of_b, shingles(batch.column(3)[row].as_py())
+            for row in range(batch.num_rows):
+                text = batch.column(3)[row].as_py()
+                if text != last:
+                    last, other = text, shingles(text)
                 own = shingles(batch.column(2)[row].as_py())
                 both = len(np.intersect1d(own, other, assume_unique=True))
                 keep.append(both >= SIMILARITY * (len(own) + len(other) - both))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from landlens.llm.components import connected_components
-from landlens.llm.neardup import link_documents, without_near_duplicates
+from landlens.llm.neardup import confirmed, link_documents, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, digest string, a int"
 
@@ -80,3 +80,10 @@ def test_repeated_and_null_ids_and_empty_tables(spark):
     documents = spark.createDataFrame(data, SCHEMA)
     assert sorted(r.doc_id or 0 for r in without_near_duplicates(documents).collect()) == [0, 0, 1]
     assert link_documents(documents.limit(0)).count() == 0
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    one, two = "a b c d e f g h", "p q r s t u v w"
+    texts = spark.createDataFrame([(1, one), (2, two), (9, one), (9, two)], "doc_id long, text string").coalesce(1)
+    pairs = spark.createDataFrame([(1, 9), (2, 9)], "a long, b long").coalesce(1)
+    assert sorted({(r.a, r.b) for r in confirmed(pairs, texts).collect()}) == [(1, 9), (2, 9)]
