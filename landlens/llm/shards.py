@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landlens.llm.files import new_file, stored
+from landlens.operators.joins import checked_broadcast
 from landlens.session import fresh_dir, ship_package
 
 #: Vectors in a shard and queries in a block, about.
@@ -64,6 +66,30 @@ def _read(file: str) -> Arrays:
         return dict(np.load(io.BytesIO(stream.read())))
 
 
+def searched(index: DataFrame, queries: DataFrame, search: Callable[[Arrays, pa.StructArray], Sequence[np.ndarray]], returns: str) -> DataFrame:
+    """What ``search`` finds in each shard for blocks of queries, as rows of the schema ``returns``.
+
+    ``search`` gets a shard's arrays and the rows of a block, with the columns of
+    ``queries``, of which one is ``id``.
+    """
+    queries = stored(queries, "queries")
+    blocks = max(1, round(queries.count() / BLOCK_QUERIES))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+    gathered = queries.groupBy(block).agg(F.collect_list(F.struct(*queries.columns)).alias("queries"))
+    shards, last = index.agg(F.count("*"), F.max("shard")).first()
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last or 0).cast("long"))).alias("shard")
+    tasks = gathered.select("queries", every_shard).join(checked_broadcast(index), "shard").select("queries", "file")
+    names = T.StructType.fromDDL(returns).names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = search(_read(batch.column(1)[row].as_py()), batch.column(0)[row].values)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=names)
+
+    return tasks.repartition(max(1, blocks * shards)).mapInArrow(run, returns)
+
+
 def search_index(
     index: DataFrame,
     queries: DataFrame,
@@ -76,22 +102,14 @@ def search_index(
     ``search`` gets a shard's arrays, the ids and the vectors of a block of
     queries, and returns query ids, row ids and scores.  Gives ``query_id``,
     ``rank``, ``vec_id`` and ``score``, highest first, ties to smaller ids.
+    A repeated query id is asked once, with the smallest of its vectors.
     """
-    queries = stored(queries, "queries")
-    blocks = max(1, round(queries.count() / BLOCK_QUERIES))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    gathered = queries.groupBy(block).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    files = [row.file for row in index.select("file").toLocalIterator()]
-    tasks = gathered.select("queries", F.explode(F.array(*map(F.lit, files)) if files else F.array().cast("array<string>")).alias("file"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                asked = batch.column(0)[row].values
-                found = search(_read(batch.column(1)[row].as_py()), asked.field("id").to_numpy(), matrix(asked.field("vector")))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
-
-    found = tasks.repartition(max(1, blocks * len(files))).mapInArrow(run, f"query_id long, vec_id long, score {score_type}")
+    found = searched(
+        index,
+        queries.groupBy("id").agg(F.min("vector").alias("vector")),
+        lambda arrays, asked: search(arrays, asked.field("id").to_numpy(), matrix(asked.field("vector"))),
+        f"query_id long, vec_id long, score {score_type}",
+    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

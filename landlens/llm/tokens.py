@@ -1,38 +1,74 @@
 """Token ids of whole texts, by a vocabulary file of the tokenizers library.
 
-Texts are cut where white space follows a word.  The byte-pair vocabularies in
-use never merge across such a cut, so the ids of the pieces, joined, are the
-ids of the text.  Each worker remembers the ids of pieces it has met, which
-spares most of the work on prose.  Texts with white space other than blanks and
-line feeds are encoded in one go, as the cuts are not proven safe there.
+Texts are cut where white space follows a word, and between plain letters and
+the punctuation that ends clauses.  The byte-pair vocabularies in use never merge
+across such a cut, so the ids of the pieces, joined, are the ids of the text.
+Each worker remembers the ids of pieces it has met, which spares most of the
+work on prose.  Texts with other white space, or with the string of a special
+token, are encoded in one go, as the cuts are not proven safe there.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
-#: Pieces remembered per worker, about 100 MB; beyond it the memory starts anew.
-MAX_PIECES = 400_000
+#: Pieces remembered per worker, about 150 MB.
+MAX_PIECES = 800_000
+
+#: Longer pieces are rare and large; they are encoded each time.
+LONGEST_REMEMBERED = 60
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PIECES = re.compile(rf"[ \n]*(?:[{_LETTERS}]+(?=[.,;:!?])|[^ \n]+)|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> str:
-    """The definition of a vocabulary, read where the job starts and sent to its tasks.
+    """The definition of a vocabulary, read where the job starts and sent to its tasks."""
+    with open(vocabulary_path(name, folder), encoding="utf-8") as file:
+        return file.read()
+
+
+class PieceMemory:
+    """The ids of pieces met before, as bytes.
 
-    ``folder`` defaults to the environment variable TOKENIZER_DIR.
+    It holds two generations.  When the young one is full, the old one goes and
+    the young one takes its place; pieces met again move back to the young one,
+    so those in use stay and rare ones leave.
     """
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = MAX_PIECES):
+        self._encode, self._half = encode, max_pieces // 2
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def ids(self, cut: list[list[str]]) -> list[bytes]:
+        """The joined ids of each text, given as its pieces."""
+        if len(self._young) > self._half:
+            self._young, self._old = {}, self._young
+        young, old = self._young, self._old
+        new = set().union(*cut).difference(young)
+        if old:
+            again = {piece: old[piece] for piece in new if piece in old}
+            young.update(again)
+            new.difference_update(again)
+        pieces = list(new)
+        once = {}
+        for piece, ids in zip(pieces, self._encode(pieces)):
+            (young if len(piece) <= LONGEST_REMEMBERED else once)[piece] = ids
+        return [b"".join([young[p] if p in young else once[p] for p in pieces]) for pieces in cut]
 
 
 class Encoder:
@@ -43,8 +79,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        self._known: dict[str, bytes] = {}
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_OTHER_SPACE.pattern, *map(re.escape, special)]))
+        self._memory = PieceMemory(self._encode_pieces)
 
     @property
     def vocabulary_size(self) -> int:
@@ -52,23 +89,16 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty."""
-        cut = [
-            [text] if _OTHER_SPACE.search(text) else _PIECES.findall(text)
-            for text in (text or "" for text in texts)
-        ]
-        if len(self._known) > MAX_PIECES:
-            self._known.clear()
-        new = list(set().union(*cut).difference(self._known))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {piece: np.array(e.ids, ID_TYPE).tobytes() for piece, e in zip(new, encoded)}
-        self._known.update((piece, found) for piece, found in ids.items() if len(piece) < 100)
-        known = self._known
-        return [
-            b"".join([known[p] if p in known else ids[p] for p in pieces]) for pieces in cut
-        ]
-
-
-@lru_cache(maxsize=2)
+        return self._memory.ids(
+            [[text] if self._whole.search(text) else _PIECES.findall(text) for text in (text or "" for text in texts)]
+        )
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return (np.array(e.ids, ID_TYPE).tobytes() for e in encoded)
+
+
+@lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder for a vocabulary; later tasks reuse it."""
     return Encoder(vocabulary)

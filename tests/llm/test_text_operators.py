@@ -16,18 +16,17 @@ from landlens.llm import language, mixing, packing, pii, sequences
 from landlens.llm.tokens import ID_TYPE, read_vocabulary
 from landlens.session import fresh_dir
 
-TEXTS = [None, "", " ", "Hello  world\n\nagain", "tab\tand\u00a0space <|endoftext|>", "naïve 😀 đất " * 50, "long text, " * 9000, "x" * 5000, "same", "same"]
+TEXTS = [None, "", " ", "Hello  world\n\nagain", "tab\tand\u00a0space <|endoftext|>", "naïve 😀 đất " * 50, "a <|endoftext|> b", "don't (stop), he said: \"no!\" ... ok?no;yes", "long text, " * 9000, "x" * 5000, "same", "same"]
 
 
 @pytest.fixture(scope="module")
 def documents(spark):
-    rows = [(None if i == 8 else i, text, 1, "extra") for i, text in enumerate(TEXTS)]
+    rows = [(None if i == 10 else i, text, 1, "extra") for i, text in enumerate(TEXTS)]
     return spark.createDataFrame(rows, "doc_id long, text string, start int, token_ids string")
 
 
 def plain_ids(name: str, end: int) -> list[bytes]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], ID_TYPE).tobytes() for t in TEXTS]
 
 
@@ -38,7 +37,7 @@ def test_packed_pieces_hold_every_id_once(documents):
     for p in sorted(pieces, key=lambda p: p.start):
         assert len(p.token_ids) == 4 * p.length
         texts[p.doc_id] = texts.get(p.doc_id, b"") + bytes(p.token_ids)
-    assert texts == {None if i == 8 else i: x for i, x in enumerate(ids)}
+    assert texts == {None if i == 10 else i: x for i, x in enumerate(ids)}
     filled: Counter = Counter()
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == filled[p.sequence_id]
@@ -60,8 +59,8 @@ def test_token_files_round_trip(spark, documents):
     sequences.write_sequences(documents, folder, read_vocabulary("byte_bpe_50k.json"), end_id=0, length=16)
     rows = sorted(sequences.read_sequences(spark, folder).collect(), key=lambda r: r.start)
     ids = plain_ids("byte_bpe_50k.json", 0)
-    assert [r.doc_id for r in rows] == [None, *range(8), 9]
-    assert [bytes(r.token_ids) for r in rows] == [ids[8], *ids[:8], ids[9]]
+    assert [r.doc_id for r in rows] == [None, *range(10), 11]
+    assert [bytes(r.token_ids) for r in rows] == [ids[10], *ids[:8], ids[9]]
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
     empty = fresh_dir(spark, "sequences")
     sequences.write_sequences(documents.limit(0), empty, read_vocabulary("byte_bpe_50k.json"), end_id=0)
