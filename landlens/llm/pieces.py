@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landlens.llm.tokens import ID_TYPE, PieceMemory, vocabulary_path
+from landlens.llm.tokens import ID_TYPE, PieceMemory, little_endian, vocabulary_path
 from landlens.session import ship_package
 from landlens.sources.tables import load
 
@@ -108,7 +108,7 @@ class PieceEncoder:
                 ids += [self._bytes[byte] for byte in symbol.encode()]
             else:
                 ids.append(self._unknown)
-        return np.array(ids, ID_TYPE).tobytes()
+        return little_endian(ids)
 
 
 @lru_cache(maxsize=1)

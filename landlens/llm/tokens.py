@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -26,7 +28,7 @@ LONGEST_REMEMBERED = 60
 ID_TYPE = np.dtype("<u4")
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PIECES = re.compile(rf"[ \n]*(?:[{_LETTERS}]+(?=[.,;:!?])|[^ \n]+)|[ \n]+")
+_PIECES = re.compile(rf"[ \n]*(?:[{_LETTERS}]++(?=[.,;:!?])|[^ \n]+)|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -41,6 +43,14 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def little_endian(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers; for the few of a piece this is faster than numpy."""
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
 class PieceMemory:
     """The ids of pieces met before, as bytes.
 
@@ -58,17 +68,19 @@ class PieceMemory:
         """The joined ids of each text, given as its pieces."""
         if len(self._young) > self._half:
             self._young, self._old = {}, self._young
-        young, old = self._young, self._old
-        new = set().union(*cut).difference(young)
-        if old:
-            again = {piece: old[piece] for piece in new if piece in old}
-            young.update(again)
-            new.difference_update(again)
-        pieces = list(new)
-        once = {}
-        for piece, ids in zip(pieces, self._encode(pieces)):
-            (young if len(piece) <= LONGEST_REMEMBERED else once)[piece] = ids
-        return [b"".join([young[p] if p in young else once[p] for p in pieces]) for pieces in cut]
+        # The pieces at hand get a small table of their own, as most of them occur many times.
+        pieces = set().union(*cut)
+        here = dict(zip(pieces, map(self._young.get, pieces)))
+        new = [piece for piece, ids in here.items() if ids is None]
+        if self._old:
+            again = {piece: self._old[piece] for piece in new if piece in self._old}
+            new = [piece for piece in new if piece not in again]
+            here.update(again)
+            self._young.update(again)
+        made = dict(zip(new, self._encode(new)))
+        here.update(made)
+        self._young.update((piece, ids) for piece, ids in made.items() if len(piece) <= LONGEST_REMEMBERED)
+        return [b"".join(map(here.__getitem__, pieces)) for pieces in cut]
 
 
 class Encoder:
@@ -79,8 +91,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_OTHER_SPACE.pattern, *map(re.escape, special)]))
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._memory = PieceMemory(self._encode_pieces)
 
     @property
@@ -89,13 +100,15 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty."""
-        return self._memory.ids(
-            [[text] if self._whole.search(text) else _PIECES.findall(text) for text in (text or "" for text in texts)]
-        )
+        return self._memory.ids([self._cut(text or "") for text in texts])
+
+    def _cut(self, text: str) -> list[str]:
+        whole = _OTHER_SPACE.search(text) or any(token in text for token in self._special)
+        return [text] if whole else _PIECES.findall(text)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return (np.array(e.ids, ID_TYPE).tobytes() for e in encoded)
+        return (little_endian(e.ids) for e in encoded)
 
 
 @lru_cache(maxsize=1)

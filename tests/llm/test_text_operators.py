@@ -60,7 +60,7 @@ def test_token_files_round_trip(spark, documents):
     rows = sorted(sequences.read_sequences(spark, folder).collect(), key=lambda r: r.start)
     ids = plain_ids("byte_bpe_50k.json", 0)
     assert [r.doc_id for r in rows] == [None, *range(10), 11]
-    assert [bytes(r.token_ids) for r in rows] == [ids[10], *ids[:8], ids[9]]
+    assert [bytes(r.token_ids) for r in rows] == [ids[10], *ids[:10], ids[11]]
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
     empty = fresh_dir(spark, "sequences")
     sequences.write_sequences(documents.limit(0), empty, read_vocabulary("byte_bpe_50k.json"), end_id=0)
