@@ -30,11 +30,7 @@ def new_listing_records(frontier: DataFrame, detail_pages: DataFrame, seen_ids:
     The slice (at most ``count`` URLs) selects pages by a semi join before
     any HTML is parsed, so only the batch's pages reach Python.
     """
-    urls = crawl.slice_frontier(frontier, start, count).select("url").distinct()
-    if count:
-        urls = F.broadcast(urls)
-    else:
-        urls = checked_broadcast(urls)
+    urls = checked_broadcast(crawl.slice_frontier(frontier, start, count).select("url").distinct())
     pages = detail_pages.join(urls, "url", "left_semi")
     return crawl.new_listings_only(listing_records(parse_detail_pages(pages)), seen_ids)
 
@@ -85,23 +81,10 @@ def ingest(frontier: DataFrame, detail_pages: DataFrame, seen_ids: DataFrame, st
             if stop_after is not None and done >= stop_after:
                 break
             rows = records.where(F.col("_chunk") == chunk).drop("_chunk")
-            target = listing_store.chunk_dir(store, batch_key, chunk)
-            if listing_store.is_committed(spark, target):
-                continue
-            if rows.isEmpty():
-                _mark_empty(spark, target)
-            else:
-                listing_store.commit_chunk(rows, store, batch_key, chunk)
-            done += 1
+            done += listing_store.commit_chunk(rows, store, batch_key, chunk)
     return from_stored(listing_store.read_store(spark, store, STORED_LISTING, batch_key))
 
 
-def _mark_empty(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 def build_and_store_frontier(search_pages: DataFrame, frontier_path: str) -> DataFrame:
     """Build the URL list and replace the stored one (unless it is empty)."""
     urls = materialized(crawl.build_frontier(search_pages))

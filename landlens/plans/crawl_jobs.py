@@ -161,6 +161,10 @@ def append_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_listings_path(spark, path)
 
 
+#: Pages fetched from this day on arrive as a stream.
+FOLLOW_FROM = "2026-01-01"
+
+
 # --- ingestion ---------------------------------------------------------------------------
 
 
@@ -190,8 +194,8 @@ def resume_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _leave_partial_chunk(spark: SparkSession, store: str) -> None:
-    """What a stop during a chunk write leaves: rows in a staging folder."""
-    leftover = f"{store}/_staging/interrupted"
+    """What a stop during a chunk write leaves: rows that no manifest lists."""
+    leftover = f"{store}/data/interrupted"
     spark.createDataFrame([], STORED_LISTING).write.mode("overwrite").parquet(leftover)
 
 
@@ -221,10 +225,6 @@ def stream_build_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     frontier_path = f"{state}/frontier"
     query = run_frontier_stream(stream(spark, tables_dir, "search_pages"), state, frontier_path)
     query.awaitTermination()
-    from landlens.session import path_exists
-
-    if not path_exists(spark, frontier_path):
-        return spark.createDataFrame([], "url string, ord bigint")
     return frontier_io.read_url_frontier_path(spark, frontier_path)
 
 
@@ -244,3 +244,19 @@ def stream_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return ingested_listings(spark, store)
+
+
+def continue_ingest_as_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest past pages as one batch, follow later ones as a stream into the same store, and read it."""
+    from landlens.sources.tables import stream
+    from landlens.streaming.crawl import follow_into_store, stored_listings
+
+    state = fresh_dir(spark, "followed-ingest")
+    store = f"{state}/listings"
+    frontier, pages, seen = _ingest_inputs(spark, tables_dir)
+    later = F.col("fetched_at") >= F.lit(FOLLOW_FROM).cast("timestamp_ntz")
+    plan.ingest(frontier, pages.where(~later), seen, store=store, batch_key="past", count=None)
+    arriving = stream(spark, tables_dir, "detail_pages").where(later)
+    for _ in range(2):  # the second start finds nothing left to add
+        follow_into_store(arriving, frontier, seen, store, f"{state}/checkpoint").awaitTermination()
+    return stored_listings(spark, store)

@@ -1,85 +1,50 @@
 """An append-only listings store with exactly-once, resumable batches.
 
-A batch is written in numbered chunks.  Each chunk is written to a private
-staging folder and then renamed into place, which commits it: a chunk
-either appears whole or not at all.  A rerun of the same batch (the same
-``batch_key``) skips chunks already committed, so a run stopped at any
-point, even mid-write, can be started again any number of times and the
-store ends with every row exactly once.  Staging folders start with "_",
-which Spark's readers ignore; a stopped run's leftovers are never read.
+A batch is written in numbered chunks.  A chunk belongs to the store once a
+manifest lists it, so it appears whole or not at all.  A rerun of the same batch
+(the same ``batch_key``) skips chunks already committed, so a run stopped at any
+point, even mid-write, can be started again any number of times and the store
+ends with every row exactly once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from landlens.sources.snapshots import ChangedMeanwhile, Snapshots
 
 
-def chunk_dir(store: str, batch_key: str, chunk: int) -> str:
-    return f"{store.rstrip('/')}/{batch_key}-chunk{chunk:05d}"
+def _name(batch_key: str, chunk: int) -> str:
+    return f"{batch_key}-chunk{chunk:09d}"
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+def is_committed(spark: SparkSession, store: str, batch_key: str, chunk: int) -> bool:
+    return _name(batch_key, chunk) in Snapshots(spark, store).parts
 
 
 def commit_chunk(rows: DataFrame, store: str, batch_key: str, chunk: int) -> bool:
-    """Write one chunk exactly once; returns False if it was already there.
-
-    An empty chunk commits as an empty marker folder without data files.
-    """
-    spark = rows.sparkSession
-    target = chunk_dir(store, batch_key, chunk)
-    if is_committed(spark, target):
-        return False
-    staging = f"{store.rstrip('/')}/_staging/{batch_key}-chunk{chunk:05d}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, target)
-    if not fs.rename(src, dst):
-        # Another attempt committed the chunk first; ours stays in staging.
+    """Write one chunk exactly once; returns False if it was already there."""
+    table, name = Snapshots(rows.sparkSession, store), _name(batch_key, chunk)
+    if name in table.parts:
         return False
-    return True
-
-
-def committed_chunks(spark: SparkSession, store: str, batch_key: str | None = None) -> list[str]:
-    """Committed chunk folders of the store (of one batch, if given)."""
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not status.isDirectory() or name.startswith(("_", ".")):
-            continue
-        if batch_key is None or name.startswith(f"{batch_key}-chunk"):
-            out.append(status.getPath().toString())
-    return sorted(out)
+    folder = table.new_folder()
+    rows.write.parquet(f"{table.path}/{folder}")
+    while True:
+        try:
+            table.commit({name: folder})
+            return True
+        except ChangedMeanwhile:
+            table = Snapshots(rows.sparkSession, store)
+            if name in table.parts:
+                return False  # another attempt committed the chunk first
 
 
 def read_store(spark: SparkSession, store: str, schema, batch_key: str | None = None,
                except_batch: str | None = None) -> DataFrame:
     """All committed rows of the store (or of one batch, or of all but one)."""
-    skipped = set(committed_chunks(spark, store, except_batch)) if except_batch else set()
-    paths = [
-        p for p in committed_chunks(spark, store, batch_key)
-        if p not in skipped and _has_data(spark, p)
-    ]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return any(
-        s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath)
+    table = Snapshots(spark, store)
+    batch_of = {name: name.rpartition("-chunk")[0] for name in table.parts}
+    return table.read(
+        schema,
+        [name for name, batch in batch_of.items() if batch != except_batch and batch_key in (None, batch)],
     )

@@ -32,9 +32,10 @@ from pyspark.sql.streaming import StreamingQuery
 from landlens.operators import crawl
 from landlens.operators.joins import checked_broadcast
 from landlens.operators.pages import parse_detail_pages, parse_search_pages_with_html
-from landlens.plans.crawl import listing_records
-from landlens.schemas import RAW_LISTING_FIELDS
+from landlens.plans.crawl import from_stored, listing_records, to_stored
+from landlens.schemas import RAW_LISTING_FIELDS, STORED_LISTING
 from landlens.session import path_exists
+from landlens.sources import store as listing_store
 from landlens.sources.frontier import write_url_frontier
 
 _BATCH_DIR = "batch_id"
@@ -142,20 +143,25 @@ _HAS_ID = "_has_id"
 
 
 def ingested_listings(spark: SparkSession, store: str) -> DataFrame:
-    """The listings the stream appended, per id the records of its earliest fetch.
-
-    Records without an id are all kept.  The earliest fetch per id is a
-    grouped minimum (partial aggregation before the shuffle), joined back.
-    """
+    """The listings the stream appended, per id the records of its earliest fetch."""
     if not path_exists(spark, store):
         rows = spark.createDataFrame([], INGESTED_SCHEMA)
     else:
         rows = spark.read.schema(INGESTED_SCHEMA).parquet(store)
+    return _first_fetches(rows, "fetched_at").select(*RAW_LISTING_FIELDS)
+
+
+def _first_fetches(rows: DataFrame, fetched_at: str) -> DataFrame:
+    """Per id the records of its earliest fetch; records without an id are all kept.
+
+    The earliest fetch per id is a grouped minimum (partial aggregation before
+    the shuffle), joined back.
+    """
+    rows = rows.withColumn("id_key", crawl.normalize_id(F.col("id")))
     keyed = rows.where(F.col("id_key").isNotNull())
-    first = keyed.groupBy("id_key").agg(F.min("fetched_at").alias("_first"))
-    kept = keyed.join(first, "id_key").where(F.col("fetched_at") == F.col("_first"))
-    no_id = rows.where(F.col("id_key").isNull())
-    return kept.select(*RAW_LISTING_FIELDS).unionByName(no_id.select(*RAW_LISTING_FIELDS))
+    first = keyed.groupBy("id_key").agg(F.min(fetched_at).alias("_first"))
+    kept = keyed.join(first, "id_key").where(F.col(fetched_at) == F.col("_first"))
+    return kept.drop("_first").unionByName(rows.where(F.col("id_key").isNull())).drop("id_key")
 
 
 def _keep_first_fetch(key, batches, state):
@@ -241,3 +247,33 @@ def run_ingest_stream(detail_pages: DataFrame, frontier: DataFrame, seen_ids: Da
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+# --- one store for batches and a stream --------------------------------------------------------
+
+
+def follow_into_store(detail_pages: DataFrame, frontier: DataFrame, seen_ids: DataFrame, store: str,
+                      checkpoint: str, stream_key: str = "stream", available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Add new listings of arriving detail pages to a store that batches fill too.
+
+    The store is that of ``landlens.plans.crawl.ingest``, with the same layout.  Each
+    micro-batch is a chunk of the batch ``stream_key``, so one that runs again after
+    a restart is not added twice.  Listings that other batches have stored count
+    as seen.  Read the result with ``stored_listings``.
+    """
+    spark = detail_pages.sparkSession
+    others = listing_store.read_store(spark, store, STORED_LISTING, except_batch=stream_key)
+    seen = seen_ids.select("raw_id").unionByName(others.select(F.col("id").alias("raw_id")))
+
+    def add(records: DataFrame, nth: int) -> None:
+        listing_store.commit_chunk(to_stored(records), store, stream_key, nth)
+
+    return _start(new_listing_stream(detail_pages, frontier, seen), add, checkpoint, available_now, processing_time)
+
+
+def stored_listings(spark: SparkSession, store: str, stream_key: str = "stream") -> DataFrame:
+    """All raw listings of a store: those of batches, and per id the earliest fetch of the stream's."""
+    batches = listing_store.read_store(spark, store, STORED_LISTING, except_batch=stream_key)
+    followed = listing_store.read_store(spark, store, STORED_LISTING, batch_key=stream_key)
+    return from_stored(batches.unionByName(_first_fetches(followed, "scraped_at")))
