@@ -81,3 +81,19 @@ def any_term(clause: Column, terms: list[str]) -> Column:
 def states(said: Column, terms: list[str], unless: list[str] | None = None) -> Column:
     """Whether some clause holds one of the terms, and none of ``unless``."""
     return F.coalesce(F.exists(said, lambda c: any_term(c, terms) & (~any_term(c, unless) if unless else F.lit(True))), F.lit(False))
+
+
+def stated(terms: list[str], after: list[str], within: int) -> str:
+    """A pattern for one of the terms, as group 1, that no word of ``after`` governs.
+
+    A word governs a term of its clause if at most ``within`` words stand between them.
+    """
+    between = [r" [^ \n]{1,12}" * words for words in range(within + 1)]
+    governed = "|".join(f" (?:{'|'.join(after)}){words}" for words in between)
+    return f"(?= (?:{'|'.join(terms)}) )(?<!{governed}) ({'|'.join(terms)}) "
+
+
+def states_itself(said: Column, terms: list[str], after: list[str], within: int = 1, unless: list[str] | None = None) -> Column:
+    """Whether some clause holds one of the terms that no word of ``after`` governs, and none of ``unless``."""
+    pattern = stated(terms, after, within)
+    return F.coalesce(F.exists(said, lambda c: c.rlike(pattern) & (~any_term(c, unless) if unless else F.lit(True))), F.lit(False))

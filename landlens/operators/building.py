@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from landlens.functions.nested import bind, spec_value
 from landlens.functions.numbers import round2
-from landlens.functions.patterns import B, U, W, WS, quote
-from landlens.functions.similarity import similarity
-from landlens.functions.text import clauses, states, trim_ws
+from landlens.functions.text import clauses, stated, states, states_itself
 from landlens.operators import texts
 
 # --- text variants ----------------------------------------------------------------------
@@ -57,42 +55,24 @@ SHAPE_KEYWORDS = [
                   "đều chằn chặn", "không lỗi phong thủy"]),
 ]
 DEFAULT_HOUSE_SHAPE = "Chữ nhật"
-# Words that negate a keyword up to four words later.
-NEGATIONS = ["không", "chưa", "ko", "chẳng", "khó"]
-NEGATION_WINDOW = 4
+# Words that deny what follows them.
+NEGATIONS = ["không", "ko", "chưa", "chẳng", "khó", "chả"]
 
 
-def _kw(keyword: str) -> str:
-    return quote(keyword)
-
-
-def keyword_stated(text: Column, keyword: str) -> Column:
-    """The keyword occurs as whole words and no occurrence of it anywhere is
-    negated (a negation word, then at most four words, then the keyword)."""
-    # The literal check is cheap and lets most rows skip both regexes.
-    found = text.contains(keyword) & text.rlike(U + B + _kw(keyword) + B)
-    negs = "|".join(NEGATIONS)
-    negated = text.rlike(
-        U + B + f"(?:{negs})(?:\\s+{W}+){{0,{NEGATION_WINDOW}}}?\\s+" + _kw(keyword) + B
-    )
-    return found & ~negated
+def plot_shape(text: Column, default: str | None = DEFAULT_HOUSE_SHAPE) -> Column:
+    """The first shape, in priority order, that a clause names without denying it."""
 
+    def named(said: Column) -> Column:
+        shapes = [F.when(states_itself(said, keywords, NEGATIONS, within=2), F.lit(shape)) for shape, keywords in SHAPE_KEYWORDS]
+        return F.coalesce(*shapes, F.lit(default).cast("string"))
 
-def plot_shape(text: Column, default: str | None = DEFAULT_HOUSE_SHAPE) -> Column:
-    """The first shape, in priority order, with a stated keyword."""
-    ladder = None
-    for shape, keywords in SHAPE_KEYWORDS:
-        cond = F.lit(False)
-        for kw in keywords:
-            cond = cond | keyword_stated(text, kw)
-        ladder = F.when(cond, F.lit(shape)) if ladder is None else ladder.when(cond, F.lit(shape))
-    return ladder.otherwise(F.lit(default)) if default is not None else ladder
+    return bind(clauses(text), named)
 
 
 # --- remaining quality ------------------------------------------------------------------
 
 # Remaining quality of the building, by tier in priority order, with the
-# phrases that indicate it.  Up to two filler words may sit between words.
+# phrases that indicate it.
 QUALITY_LEVELS = [
     (0.0, ["tặng nhà", "bán đất tặng nhà", "chỉ tính tiền đất", "đất nền", "nhà tạm",
            "chủ yếu lấy đất", "có nhà nhưng không đáng giá", "không tính giá trị nhà",
@@ -115,18 +95,14 @@ QUALITY_LEVELS = [
 DEFAULT_QUALITY = 0.75
 
 
-def _loose_phrase(phrase: str) -> str:
-    # Each space may hold up to two filler words.
-    return rf"\s(?:{W}+\s){{0,2}}".join(quote(p) for p in phrase.split(" "))
+def remaining_quality(text: Column) -> Column:
+    """Remaining quality 0-1 of the building: the first tier with a phrase that a clause states without denying it."""
 
+    def tier(said: Column) -> Column:
+        tiers = [F.when(states_itself(said, phrases, NEGATIONS), F.lit(value)) for value, phrases in QUALITY_LEVELS]
+        return F.coalesce(*tiers, F.lit(DEFAULT_QUALITY))
 
-def remaining_quality(text: Column) -> Column:
-    """Remaining quality 0-1 of the building from the first matching tier."""
-    ladder = None
-    for value, phrases in QUALITY_LEVELS:
-        cond = text.rlike(U + "(?:" + "|".join(_loose_phrase(p) for p in phrases) + ")")
-        ladder = F.when(cond, F.lit(value)) if ladder is None else ladder.when(cond, F.lit(value))
-    return ladder.otherwise(F.lit(DEFAULT_QUALITY))
+    return bind(clauses(text), tier)
 
 
 # --- construction cost ------------------------------------------------------------------
@@ -178,52 +154,42 @@ def construction_cost(df: DataFrame, floors: Column) -> Column:
 
 # --- built footprint and floor area -------------------------------------------------------
 
-# Phrases saying the whole plot is residential land.
-FULL_RESIDENTIAL = ["full thổ cư", "thổ cư 100%", "thổ cư hoàn toàn", "toàn bộ thổ cư",
-                    "thổ cư toàn bộ"]
-# Wording that marks a plot as crop and garden land.
-NOT_RESIDENTIAL = "đất trồng, đất vườn"
-# Least similarity (exclusive) of a "<word> thổ cư <word>" phrase to a full-residential phrase.
-RESIDENTIAL_SIMILARITY = 55.0
-_AROUND_RESIDENTIAL = rf"(?iU){B}{W}+\s+thổ cư\s+{W}+{B}"
+# Land that can't be built on, unless all of the plot is residential.
+CROPLAND, GARDEN = ["đất trồng"], ["đất vườn"]
+FULL_RESIDENTIAL = ["full thổ cư", "full thổ", "thổ cư 100%", "100% thổ cư", "thổ cư hoàn toàn", "hoàn toàn thổ cư",
+                    "toàn bộ thổ cư", "toàn bộ là thổ cư", "thổ cư toàn bộ", "thổ cư hết", "hết thổ cư"]
 
 
 def footprint(text: Column, area: Column) -> Column:
-    """The built footprint: the land area, unless the text calls the plot
-    crop and garden land without saying it is fully residential."""
-    exact = F.lit(False)
-    for phrase in FULL_RESIDENTIAL:
-        exact = exact | text.contains(phrase)
-    around = F.regexp_extract_all(text, F.lit(_AROUND_RESIDENTIAL), 0)
-    fuzzy = F.exists(
-        around,
-        lambda m: F.greatest(
-            *[similarity(F.lower(m), F.lit(p)) for p in FULL_RESIDENTIAL]
-        ) > RESIDENTIAL_SIMILARITY,
-    )
-    return (
-        F.when(~text.contains(NOT_RESIDENTIAL), area)
-        .when(exact, area)
-        .when(F.coalesce(fuzzy, F.lit(False)), area)
-        .otherwise(F.lit(None).cast("double"))
-    )
-
-
-_AREA = r"(\d{1,9}(?:\.\d{1,3}){0,3}) ?m[²2]"
+    """The built footprint: the land area, but NULL for crop and garden land that is not all residential."""
+
+    def built(said: Column) -> Column:
+        open_land = states(said, CROPLAND) & states(said, GARDEN)
+        return F.when(~open_land | states_itself(said, FULL_RESIDENTIAL, NEGATIONS), area)
+
+    return bind(clauses(text), built)
+
+
+# A decimal comma, kept apart from the points of a figure.
+_COMMA = "·"
+_AREA = rf"(\d{{1,9}}(?:\.\d{{1,3}}){{0,3}}(?:{_COMMA}\d{{1,3}})?) ?m[²2]"
 _FLOOR_SPACE = "(?:sàn|diện tích sử dụng|dtsd|dt sử dụng)"
 # "diện tích sàn 180m2", else "180m2 sàn".
-_STATED_FLOOR_AREAS = [rf" {_FLOOR_SPACE} \D{{0,40}}{_AREA}", rf"(?<![\d.]){_AREA} \D{{0,40}}{_FLOOR_SPACE} "]
+_STATED_FLOOR_AREAS = [rf" {_FLOOR_SPACE} \D{{0,40}}{_AREA}", rf"(?<![\d.{_COMMA}]){_AREA} \D{{0,40}}{_FLOOR_SPACE} "]
 
 
 def _square_metres(found: Column) -> Column:
-    """A figure in which a point before three digits parts thousands."""
-    return F.when(found.rlike(r"^[1-9]\d{0,2}(\.\d{3})+$"), F.replace(found, F.lit("."), F.lit(""))).otherwise(found).try_cast("double")
+    """A figure in which a point parts thousands if a comma or three digits follow it."""
+    thousands = found.contains(_COMMA) | found.rlike(r"^[1-9]\d{0,2}(\.\d{3})+$")
+    whole = F.when(thousands, F.replace(found, F.lit("."), F.lit(""))).otherwise(found)
+    return F.replace(whole, F.lit(_COMMA), F.lit(".")).try_cast("double")
 
 
 def floor_area(text: Column, footprint_m2: Column, floors: Column) -> Column:
     """Total floor area: the first figure stated for it, else footprint × storeys."""
     stated = lambda clause: F.coalesce(*[_square_metres(F.regexp_extract(clause, p, 1)) for p in _STATED_FLOOR_AREAS])
-    figures = F.array_compact(F.transform(clauses(text), stated))
+    with_commas = F.regexp_replace(text, r"(?<=\d),(?=\d)", _COMMA)
+    figures = F.array_compact(F.transform(clauses(with_commas), stated))
     return F.coalesce(F.get(figures, 0), round2(footprint_m2 * floors))
 
 
@@ -242,24 +208,19 @@ LANE_WIDTHS = [
 ]
 # Largest spec value read as a lane width (metres).
 MAX_SPEC_LANE_WIDTH = 15.0
-# A lane phrase after these cues (within two words) is a place nearby, not the access.
-_LANE_CUE = rf"(?iU)(?:cách|ra|\d+k?m|tới|gần)\s(?:{W}+\s){{0,2}}"
+# After one of these a lane is a place nearby, not the access: "cách hẻm xe hơi 50m".
+NEAR_LANE = ["gần", "cạnh", "sát", "giáp", "cách", "ra", "tới", "đến", "sau", "đối diện"]
 
 
 def lane_width(df: DataFrame, text: Column) -> Column:
-    """Access-lane width: spec "Đường vào" up to 15 m, else the first lane
-    phrase in the text that nowhere follows a proximity cue."""
-    spec = spec_value(df["other_info"], "Đường vào")
-    first_token = F.get(F.split(trim_ws(F.translate(spec, ",", ".")), U + WS + "+"), 0)
-    spec_num = F.when((spec.isNotNull()) & (spec != ""), first_token.try_cast("double"))
-    from_spec = F.when(spec_num <= MAX_SPEC_LANE_WIDTH, spec_num)
+    """Access-lane width: spec "Đường vào" up to 15 m, else that of the first lane the text gives as the access."""
+    figure = F.regexp_extract(F.translate(spec_value(df["other_info"], "Đường vào"), ",", "."), r"^\s*(\d+(?:\.\d+)?)\s*m?\s*$", 1)
+    from_spec = figure.try_cast("double")
 
-    alternation = U + "(?:" + "|".join(quote(k) for k, _ in LANE_WIDTHS) + ")"
-    found = F.regexp_extract_all(text, F.lit(alternation), 0)
-    free = F.filter(found, lambda m: ~F.regexp(text, F.concat(F.lit(_LANE_CUE), m)))
-    widths = F.create_map(*[x for k, v in LANE_WIDTHS for x in (F.lit(k), F.lit(v))])
-    from_text = F.element_at(widths, F.get(free, 0))
-    return F.coalesce(from_spec, from_text)
+    pattern = stated([lane for lane, _ in LANE_WIDTHS], NEAR_LANE, within=1)
+    lanes = F.filter(F.transform(clauses(text), lambda clause: F.regexp_extract(clause, pattern, 1)), lambda lane: lane != "")
+    widths = F.create_map(*[F.lit(x) for lane in LANE_WIDTHS for x in lane])
+    return F.coalesce(F.when(from_spec <= MAX_SPEC_LANE_WIDTH, from_spec), F.try_element_at(widths, F.get(lanes, 0)))
 
 
 # --- land use -----------------------------------------------------------------------
@@ -278,7 +239,7 @@ LAND_PURPOSES = {
     "Đất khu công nghiệp": ["đất khu công nghiệp", "đất kcn", "skk", "skn", "skt"],
     "Đất thương mại, dịch vụ": ["đất thương mại", "đất dịch vụ", "đất kinh doanh", "đất tmdv", "tmd"],
 }
-# A clause with one of these speaks of a neighbouring plot or a plan.
+# After one of these a land use is that of a neighbouring plot, or a plan.
 NOT_OF_THE_PLOT = ["gần", "ra", "giáp", "sát", "ngay", "đối diện", "phù hợp", "chuyển đổi"]
 LAND_USE_SEVERAL = "Mục đích sử dụng khác"
 LAND_USE_RESIDENTIAL = "Đất ở"
@@ -305,10 +266,10 @@ def land_use(text: Column, short_address: Column) -> Column:
     urban_address = F.coalesce(short_address.contains(URBAN_WARD_WORD), F.lit(False))
 
     def label(said: Column) -> Column:
-        stated = [F.when(states(said, terms, unless=NOT_OF_THE_PLOT), F.lit(name)) for name, terms in LAND_PURPOSES.items()]
+        stated = [F.when(states_itself(said, terms, NOT_OF_THE_PLOT), F.lit(name)) for name, terms in LAND_PURPOSES.items()]
         found = F.array_compact(F.array(*stated))
         only = F.coalesce(F.get(found, 0), F.lit(LAND_USE_RESIDENTIAL))
-        urban = urban_address | states(said, URBAN_RESIDENTIAL, unless=NOT_OF_THE_PLOT)
+        urban = urban_address | states_itself(said, URBAN_RESIDENTIAL, NOT_OF_THE_PLOT)
         return (
             F.when(F.size(found) > 1, F.lit(LAND_USE_SEVERAL))
             .when((only == LAND_USE_RESIDENTIAL) & urban, F.lit(LAND_USE_URBAN_RESIDENTIAL))
@@ -324,14 +285,23 @@ def land_use(text: Column, short_address: Column) -> Column:
 WITH_PLOT = ["có", "có sẵn", "sẵn", "tặng", "tặng kèm", "kèm"]
 LARGE_BUILDINGS = ["xưởng", "nhà xưởng", "villa", "biệt thự", "căn hộ", "khách sạn", "trọ", "nhà trọ", "dãy trọ", "phòng trọ", "văn phòng"]
 SMALL_BUILDINGS = ["nhà", "căn nhà", "nc4"]
+# What surrounds the plot has these buildings: "xung quanh có khách sạn".
+SURROUNDINGS = ["xung quanh", "quanh", "quanh đây", "khu", "khu vực", "gần đó", "gần đây", "bên cạnh", "kế bên", "đối diện", "hàng xóm", "phía trước", "phía sau", "đầu ngõ", "đầu đường"]
+# Public buildings whose names start like that of a house.
+NO_HOUSE = ["nhà văn hóa", "nhà văn hoá", "nhà thờ", "nhà trẻ", "nhà hàng", "nhà thuốc", "nhà ga", "nhà máy", "nhà sách", "nhà đầu tư"]
 
 
 def land_category(text: Column) -> Column:
-    """0 for bare land, 1 with a basic house, 2 built up; NULL without any text."""
+    """0 for bare land, 1 with a basic house, 2 built up; NULL without any text.
+
+    Only buildings on the plot count, not those of its surroundings.
+    """
     with_plot = lambda buildings: [f"{verb} {building}" for verb in WITH_PLOT for building in buildings]
 
     def category(said: Column) -> Column:
-        return F.when(states(said, with_plot(LARGE_BUILDINGS)), 2).when(states(said, with_plot(SMALL_BUILDINGS)), 1).otherwise(0)
+        large = states_itself(said, with_plot(LARGE_BUILDINGS), SURROUNDINGS, within=0)
+        small = states_itself(said, with_plot(SMALL_BUILDINGS), SURROUNDINGS, within=0, unless=NO_HOUSE)
+        return F.when(large, 2).when(small, 1).otherwise(0)
 
     return F.when(text.rlike(r"\S"), bind(clauses(text), category)).cast("int")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landlens.functions.nested import bind, spec_value
 from landlens.functions.patterns import IU
-from landlens.functions.text import any_term, clauses, states, title_case, trim_ws
+from landlens.functions.text import any_term, clauses, states, states_itself, title_case, trim_ws
 from landlens.operators import texts
 
 FRONT_STREET = "Mặt phố"
@@ -54,8 +54,12 @@ ON_STREET = ["mặt phố", "mặt đường", "mặt tiền đường", "mặt
 IN_ALLEY = ["ngõ", "ngách", "hẻm", "hem", "hxh", "hxt", "sẹc", "xẹc", "kiệt ô tô", "kiệt oto", "trong kiệt"]
 # The gateway of a town, nooks and crannies, and comparisons with an alley.
 NO_ALLEY = ["cửa ngõ", "ngóc ngách", "như ngõ", "như hẻm", "hơn ngõ", "hơn hẻm"]
-# A clause with one of these speaks of a place near the property, or of plans.
-NEARBY = ["gần", "cạnh", "sát", "giáp", "cách", "ra", "sau", "đối diện", "kết nối", "bước", "phút", "quy hoạch", "tương lai"]
+# After one of these a street or alley is a place near the property: "gần mặt phố", "cách 50m ra mặt đường".
+NEARBY = ["gần", "cạnh", "sát", "giáp", "cách", "ra", "tới", "đến", "sau", "đối diện", "kết nối"]
+# A clause with one of these speaks of plans.
+PLANNED = ["quy hoạch", "tương lai", "sắp mở", "dự kiến"]
+# "mặt phố cách 50m"
+_AWAY = r"cách (?:chỉ |khoảng |tầm )?\d[\d.]* ?k?m"
 
 # "12/3" is house 3 in alley 12; "đường 3/2" is a street named after a date.
 _ALLEY_NUMBER = IU + r"(?<!đường )(?<!phố )(?<![\p{N}/])\d+\p{L}?/\d"
@@ -65,15 +69,15 @@ def frontage(df: DataFrame) -> Column:
     """"Mặt phố", "Mặt ngõ", "Drop" if the prose claims both, or NULL.
 
     An alley in the first part of the address decides.  Otherwise a clause
-    counts if it names a frontage and nothing in it speaks of a place nearby.
-    NULL without an address.
+    counts if it names a frontage that no word of nearness governs: "mặt phố Huế
+    gần chợ" is on a street, "gần mặt phố Huế" is not.  NULL without an address.
     """
     first = F.get(F.split(df["short_address"], ","), 0)
     by_address = first.rlike(_ALLEY_NUMBER) | states(clauses(first), IN_ALLEY, unless=NO_ALLEY)
 
     def by_prose(said: Column) -> Column:
-        on_street = states(said, ON_STREET, unless=NEARBY)
-        in_alley = states(said, IN_ALLEY, unless=NO_ALLEY + NEARBY)
+        on_street = states_itself(said, ON_STREET, NEARBY, unless=[*PLANNED, _AWAY])
+        in_alley = states_itself(said, IN_ALLEY, NEARBY, unless=NO_ALLEY + PLANNED)
         return (
             F.when(on_street & in_alley, F.lit(FRONT_UNCLEAR))
             .when(on_street, F.lit(FRONT_STREET))

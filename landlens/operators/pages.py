@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,18 @@ _BLOCK = {
     "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "tr",
     "ul", "title",
 }
+# Elements that end where one of the same kind starts, up to the element that holds them.
+_ENDS_BEFORE = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+}
+# A paragraph ends where a block starts.
+_P_ENDS_BEFORE = ({"p"}, {"body", "button", "td", "th", "li", "div", "section", "article"})
 # Elements whose content is not rendered text.
 _HIDDEN = {"script", "style", "head", "template", "noscript"}
 
@@ -76,26 +89,41 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("#document", {}, None)
         self.stack = [self.root]
+        self.open = Counter()
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        if tag in _ENDS_BEFORE:
+            self._end_before(*_ENDS_BEFORE[tag])
+        if tag in _BLOCK:
+            self._end_before(*_P_ENDS_BEFORE)
+        self.handle_startendtag(tag, attrs)
         if tag not in _VOID:
-            self.stack.append(node)
+            self.stack.append(self.stack[-1].children[-1])
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if self.open[tag]:
+            self._end_before({tag}, set())
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def _end_before(self, tags, holders):
+        """End the innermost open element of ``tags``, and all in it, unless one of ``holders`` is nearer."""
+        if not any(self.open[tag] for tag in tags):
+            return
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in tags:
+                self.open.subtract(node.tag for node in self.stack[i:])
+                del self.stack[i:]
+                return
+            if self.stack[i].tag in holders:
+                return
+
 
 def parse_html(html: str) -> _Node:
     builder = _TreeBuilder()
@@ -114,22 +142,21 @@ def element_text(node: _Node | None) -> str | None:
         if out and not out[-1].endswith("\n"):
             out.append("\n")
 
-    def walk(n: _Node):
-        for c in n.children:
-            if isinstance(c, str):
-                out.append(c)
-            elif c.tag == "br":
-                out.append("\n")
-            elif c.tag in _HIDDEN:
-                continue
-            elif c.tag in _BLOCK:
-                newline()
-                walk(c)
+    # What is left to visit, last first; None stands for the end of a block.
+    left = node.children[::-1]
+    while left:
+        child = left.pop()
+        if child is None:
+            newline()
+        elif isinstance(child, str):
+            out.append(child)
+        elif child.tag == "br":
+            out.append("\n")
+        elif child.tag not in _HIDDEN:
+            if child.tag in _BLOCK:
                 newline()
-            else:
-                walk(c)
-
-    walk(node)
+                left.append(None)
+            left.extend(child.children[::-1])
     return "".join(out).strip()
 
 
@@ -196,7 +223,7 @@ def _breadcrumbs(nodes) -> list[str]:
             return [
                 it["name"] if isinstance(it["name"], str) else json.dumps(it["name"], ensure_ascii=False)
                 for it in items
-                if isinstance(it, dict) and "name" in it
+                if isinstance(it, dict) and it.get("name") is not None
             ]
     return []
 

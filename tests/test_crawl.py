@@ -178,3 +178,29 @@ def test_later_batches_add_to_the_same_store(spark):
     assert sorted(r["id"] for r in done.collect()) == ["4", "5", "6", "7"]
     stored = listing_store.read_store(spark, store, STORED_LISTING)
     assert sorted(r["id"] for r in stored.collect()) == ["1", "2", "3", "4", "5", "6", "7"]
+
+
+def detail(inner: str, head: str = "") -> dict:
+    return parse_detail_page(f'<head>{head}</head><div id="product-detail-web" prid="7">{inner}</div>')
+
+
+def test_nesting_of_any_depth():
+    deep = "<b>" * 100_000 + "low" + "</i>" * 1000
+    page = detail(f'<h1 class="re__pr-title">Title</h1><div class="re__detail-content">high {deep}</div>')
+    assert (page["title"], page["description"]) == ("Title", "high low")
+
+
+def test_missing_end_tags():
+    item = '<li class="re__pr-short-info-item"><span class="title">{}</span>{}'
+    value = '<p class="value">5<p class="ext">~6'
+    page = detail("<ul>" + item.format("A", "") + item.format("B", value) + "</ul>")
+    assert page["main_info"] == [{"title": "A", "value": None, "ext": None}, {"title": "B", "value": "5", "ext": "~6"}]
+    spec = '<dd class="re__pr-specs-content-item"><i class="re__pr-specs-content-item-title">{}</i>{}'
+    value = '<i class="re__pr-specs-content-item-value">{}</i>'
+    page = detail('<dl class="re__pr-other-info-display">' + spec.format("a", "") + spec.format("b", value.format(2)) + "</dl>")
+    assert page["other_info"] == [{"key": "b", "value": "2"}]
+
+
+def test_breadcrumbs_without_a_name():
+    names = '{"@type": "BreadcrumbList", "itemListElement": [{"name": null}, {"name": "P"}, {}, {"name": "D"}]}'
+    assert detail("", f'<script type="application/ld+json">{names}</script>')["address_parts"] == ["P", "D"]

@@ -202,6 +202,76 @@ CASES = [
     (57, dict(description="nhà trệt 2 lầu", other_info=[spec("Số tầng", "3")]), "cost", 8_221_171),
     (58, dict(description="gần đất rừng"), "land_use", "Đất ở"),
     (59, dict(description="có sẵn nhà xưởng 500m2"), "category", 2),
+    (100, dict(description="đất đẹp, xung quanh có khách sạn"), "category", 0),
+    (101, dict(description="gần khu có văn phòng"), "category", 0),
+    (102, dict(description="khu vực có nhà văn hóa"), "category", 0),
+    (103, dict(description="đối diện có nhà trọ"), "category", 0),
+    (104, dict(description="hàng xóm có xưởng"), "category", 0),
+    (105, dict(description="đất phù hợp xây khách sạn"), "category", 0),
+    (106, dict(description="gần đây có biệt thự"), "category", 0),
+    (107, dict(description="đất có nhà gần chợ"), "category", 1),
+    (108, dict(description="có sẵn căn nhà, xung quanh có khách sạn"), "category", 1),
+    (109, dict(description="khu đất có nhà cấp 4"), "category", 1),
+    (110, dict(description="đất có sẵn dãy trọ gần trường"), "category", 2),
+    (111, dict(description="tặng kèm nhà xưởng"), "category", 2),
+    (112, dict(description="Nhà mặt phố Lê Lợi gần chợ"), "frontage", "Mặt phố"),
+    (113, dict(description="mặt tiền đường Hai Bà Trưng, cách chợ 50m"), "frontage", "Mặt phố"),
+    (114, dict(description="bán nhà mặt đường sát trường học"), "frontage", "Mặt phố"),
+    (115, dict(description="nhà mặt phố Huế cạnh công viên"), "frontage", "Mặt phố"),
+    (116, dict(description="mặt phố chỉ 5 phút tới hồ"), "frontage", "Mặt phố"),
+    (117, dict(description="nhà gần mặt phố Huế"), "frontage", None),
+    (118, dict(description="cách 50m ra mặt đường"), "frontage", None),
+    (119, dict(description="sát ngay mặt phố"), "frontage", None),
+    (120, dict(description="mặt phố cách 50m"), "frontage", None),
+    (121, dict(description="quy hoạch thành mặt phố"), "frontage", None),
+    (122, dict(description="vài bước tới mặt tiền đường"), "frontage", None),
+    (123, dict(description="nhà trong ngõ gần phố"), "frontage", "Mặt ngõ"),
+    (124, dict(description="hẻm xe hơi sát chợ"), "frontage", "Mặt ngõ"),
+    (125, dict(description="nhà trong hẻm ra mặt phố 20m"), "frontage", "Mặt ngõ"),
+    (126, dict(description="Nhà mặt phố Lê Lợi gần chợ"), "road", 0.0),
+    (127, dict(description="đất lúa gần đường"), "land_use", "Đất trồng cây hàng năm"),
+    (128, dict(description="đất trồng lúa giáp sông"), "land_use", "Đất trồng cây hàng năm"),
+    (129, dict(description="bán đất lúa ngay quốc lộ"), "land_use", "Đất trồng cây hàng năm"),
+    (130, dict(description="đất vườn sát hồ"), "land_use", "Đất vườn"),
+    (131, dict(description="đất vườn gần đất ở"), "land_use", "Đất vườn"),
+    (132, dict(description="gần đất lúa"), "land_use", "Đất ở"),
+    (133, dict(description="giáp đất vườn"), "land_use", "Đất ở"),
+    (134, dict(description="phù hợp chuyển đổi đất vườn"), "land_use", "Đất ở"),
+    (135, dict(description="đất rừng đối diện suối"), "land_use", "Đất rừng"),
+    (136, dict(description="đất rừng ra đường lớn"), "land_use", "Đất rừng"),
+    (137, dict(description="diện tích sàn 65,125m2"), "floor_area", 65.125),
+    (138, dict(description="diện tích sàn 65,5 m2"), "floor_area", 65.5),
+    (139, dict(description="dtsd 65.5m2"), "floor_area", 65.5),
+    (140, dict(description="diện tích sử dụng 1.234,5m2"), "floor_area", 1234.5),
+    (141, dict(description="diện tích sàn 1.200m2"), "floor_area", 1200.0),
+    (142, dict(description="1200m2 sàn"), "floor_area", 1200.0),
+    (143, dict(description="1.200 m² sàn xây dựng"), "floor_area", 1200.0),
+    (144, dict(description="tổng sàn 180m2"), "floor_area", 180.0),
+    (145, dict(description="180,0m2 sàn"), "floor_area", 180.0),
+    (146, dict(description="dt sử dụng: 180 m2"), "floor_area", 180.0),
+    (147, dict(description="đất vuông, nở hậu"), "house_shape", "Nở hậu"),
+    (148, dict(description="không quy hoạch, nở hậu"), "house_shape", "Nở hậu"),
+    (149, dict(description="không nở hậu"), "house_shape", "Chữ nhật"),
+    (150, dict(description="đất không bị tóp hậu"), "house_shape", "Chữ nhật"),
+    (151, dict(description="chẳng méo"), "house_shape", "Chữ nhật"),
+    (152, dict(description="nhà mới xây 4 tầng"), "quality", 1.0),
+    (153, dict(description="vừa hoàn thiện, không phải nhà cũ"), "quality", 1.0),
+    (154, dict(description="không cần cải tạo"), "quality", 0.75),
+    (155, dict(description="không phải nhà cũ"), "quality", 0.75),
+    (156, dict(description="nhà tạm, bán đất"), "quality", 0.0),
+    (157, dict(description="nhà đẹp, ở ngay"), "quality", 0.85),
+    (158, dict(description="đất trồng và đất vườn", main_info=[item("Diện tích", "100 m²")]), "footprint", None),
+    (159, dict(description="đất vườn rộng", main_info=[item("Diện tích", "100 m²")]), "footprint", 100.0),
+    (160, dict(description="đất trồng, đất vườn, full thổ cư", main_info=[item("Diện tích", "100 m²")]), "footprint", 100.0),
+    (161, dict(description="đất trồng, đất vườn, toàn bộ thổ cư", main_info=[item("Diện tích", "100 m²")]), "footprint", 100.0),
+    (162, dict(description="đất trồng, đất vườn, không full thổ cư", main_info=[item("Diện tích", "100 m²")]), "footprint", None),
+    (163, dict(description="hẻm xe hơi gần chợ"), "lane", 5.0),
+    (164, dict(description="ngõ ô tô, cách ngõ xe tải 50m"), "lane", 5.0),
+    (165, dict(description="gần hẻm xe tải"), "lane", None),
+    (166, dict(description="cách 50m ra ngõ ô tô"), "lane", None),
+    (167, dict(description="ra hẻm ô tô"), "lane", None),
+    (168, dict(description="hẻm xe tải vào tận nơi"), "lane", 7.5),
+    (169, dict(description="nhà ngõ ba gác, sát chợ"), "lane", 3.0),
     (60, dict(address="Đường Nguyễn Thị Minh Khai Phường 6, Quận 3"), "street", "Đường Nguyễn Thị Minh Khai"),
 ]
 
