@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.llm.files import stored
+from landlens.operators.joins import checked_broadcast
 from landlens.session import ship_package
 from landlens.sources.tables import load
 
@@ -97,8 +98,8 @@ def train(labelled: DataFrame, key: str, text_column: str = "text", language_col
     rows = labelled.select(
         F.col(key).cast("string").alias("key"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
     ).filter("text is not null and lang is not null")
-    share = rows.groupBy("lang").agg((SAMPLE_ROWS / F.count("*")).alias("share"))
-    sample = rows.join(share, "lang").filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
+    share = stored(rows.groupBy("lang").agg((SAMPLE_ROWS / F.count("*")).alias("share")), "language-shares")
+    sample = rows.join(checked_broadcast(share), "lang").filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()

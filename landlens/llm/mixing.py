@@ -196,16 +196,16 @@ def sized_documents(documents: DataFrame) -> DataFrame:
 def mix(documents: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: each document as often as the plan takes it, in shuffled shards.
 
-    Keeps the columns of ``documents`` and their order.  Rows of a shard lie
-    together in one partition, in random order.
+    Keeps the columns of ``documents`` and their order, whatever their names.
+    Rows of a shard lie together in one partition, in random order.
     """
-    shard, nth = "_mix_shard", "_mix_copy"
-    mixed = plan_mix(sized_documents(documents), seed).occurrences(documents)
+    rows = documents.select("doc_id", "source", F.struct(*documents.columns).alias("row"))
+    mixed = plan_mix(sized_documents(documents), seed).occurrences(rows)
     return (
-        mixed.select(*documents.columns, F.posexplode("mix_shards").alias(nth, shard))
-        .repartition(shard)
-        .sortWithinPartitions(shard, F.xxhash64(F.lit(seed), "doc_id", nth))
-        .select(*documents.columns)
+        mixed.select("doc_id", "row", F.posexplode("mix_shards").alias("copy", "shard"))
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "copy"))
+        .select("row.*")
     )
 
 

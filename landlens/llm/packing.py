@@ -134,7 +134,8 @@ def pack_documents(
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
-                keys.append(some.column(0))
+                # A copy, as a slice would keep the texts of its batch in memory.
+                keys.append(some.column(0).take(pa.array(range(some.num_rows))))
                 encoded = [x + end for x in encode(some.column(1).to_pylist())]
                 ids += encoded
                 tokens += sum(map(len, encoded)) // 4

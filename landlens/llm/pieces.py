@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landlens.llm.memory import release_memory
 from landlens.llm.tokens import ID_TYPE, PieceMemory, little_endian, vocabulary_path
 from landlens.session import ship_package
 from landlens.sources.tables import load
@@ -78,9 +79,8 @@ class PieceEncoder:
         symbols: list[str] = list(text)
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        agenda = [
-            (costs[pair], at, pair) for at, pair in enumerate(map("".join, zip(symbols, symbols[1:]))) if pair in costs
-        ]
+        pairs = (text[at : at + 2] for at in range(len(text) - 1))
+        agenda = [(costs[pair], at, pair) for at, pair in enumerate(pairs) if pair in costs]
         heapify(agenda)
         while agenda:
             _, left, pair = heappop(agenda)
@@ -102,8 +102,8 @@ class PieceEncoder:
                     heappush(agenda, (costs[new], start, new))
         ids: list[int] = []
         for symbol in filter(None, symbols):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
+            if (known := self._ids.get(symbol)) is not None:
+                ids.append(known)
             elif self._bytes:
                 ids += [self._bytes[byte] for byte in symbol.encode()]
             else:
@@ -114,6 +114,7 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     """This worker's encoder for a model; later tasks reuse it."""
+    release_memory()
     return PieceEncoder(model)
 
 

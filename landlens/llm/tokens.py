@@ -19,6 +19,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from landlens.llm.memory import release_memory
+
 #: Pieces remembered per worker, about 150 MB.
 MAX_PIECES = 800_000
 
@@ -114,4 +116,5 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder for a vocabulary; later tasks reuse it."""
+    release_memory()
     return Encoder(vocabulary)

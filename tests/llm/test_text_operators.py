@@ -144,6 +144,9 @@ def test_mixing_meets_targets(spark):
     once, again = (Counter(r.doc_id for r in mixing.mix(documents).collect()) for _ in range(2))
     assert once == again and max(once.values()) <= 3
     assert mixing.mix(documents.limit(0)).count() == 0
+    clashing = documents.withColumns({name: F.lit(1) for name in ("part", "target", "source_size", "shards", "mix_shards", "copy", "row")})
+    mixed = mixing.mix(clashing)
+    assert mixed.columns == clashing.columns and Counter(r.doc_id for r in mixed.collect()) == once
 
 
 def test_digest_column_of_spans(spark):
