@@ -37,7 +37,7 @@ def distance_term(latitude: Column, longitude: Column, other_latitude: Column, o
     return along * along + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * across * across
 
 
-def _grid(radius: float | None) -> list[tuple[Column, float]]:
+def grid(radius: float | None) -> list[tuple[Column, float]]:
     """Coordinates on the unit globe with the cell size in which a search of ``radius`` touches two cells at most."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     size = 2 * radius / EARTH_RADIUS_M if radius else 4.0
@@ -77,7 +77,7 @@ def nearest_comparables(sites: DataFrame, comparables: DataFrame, k: int) -> Dat
 
 def _within(sites: DataFrame, comparables: DataFrame, radius: float | None, k: int) -> DataFrame:
     """Up to ``k`` nearest comparables within ``radius`` of each site."""
-    axes = _grid(radius)
+    axes = grid(radius)
     reach = radius / EARTH_RADIUS_M if radius else 0.0
     names = ["x", "y", "z"]
     cells = {n: F.floor(x / size) for n, (x, size) in zip(names, axes)} if radius else {n: F.lit(0) for n in names}

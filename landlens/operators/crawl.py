@@ -239,3 +239,22 @@ def slice_frontier(frontier: DataFrame, start: int = 0, count: int | None = 3000
     if count:
         ordered = ordered.limit(count)
     return ordered
+
+
+#: After so many failed attempts a URL is given up.
+MOST_ATTEMPTS = 3
+
+
+def pending_fetches(frontier: DataFrame, pages: DataFrame) -> DataFrame:
+    """The URLs of the list that still have to be fetched, with their ``attempts`` so far.
+
+    ``pages`` has the ``url``, ``fetched_at`` and ``has_container`` of each stored page.  A URL is done once
+    one of its pages holds a listing, and given up after three attempts; pages
+    repeated with one fetch time are one attempt.
+    """
+    tried = pages.groupBy("url").agg(
+        F.countDistinct("fetched_at").cast("int").alias("attempts"), F.bool_or("has_container").alias("done")
+    )
+    attempts = F.coalesce("attempts", F.lit(0))
+    left = frontier.join(tried, "url", "left").filter(~F.coalesce("done", F.lit(False)) & (attempts < MOST_ATTEMPTS))
+    return left.select("url", "ord", attempts.alias("attempts"))

@@ -47,10 +47,10 @@ def to_stored(records: DataFrame, batch_no: int | None = None) -> DataFrame:
     )
 
 
-def from_stored(stored: DataFrame) -> DataFrame:
-    """Stored listings as raw listings (specs as a map)."""
+def from_stored(stored: DataFrame, *more: str) -> DataFrame:
+    """Stored listings as raw listings (specs as a map), with ``more`` stored columns."""
     return stored.select(
-        *[spec_map(F.col(c)).alias(c) if c == "other_info" else F.col(c) for c in RAW_LISTING_FIELDS]
+        *[spec_map(F.col(c)).alias(c) if c == "other_info" else F.col(c) for c in RAW_LISTING_FIELDS], *more
     )
 
 

@@ -13,6 +13,7 @@ from landlens.operators import crawl
 from landlens.operators.pages import parse_detail_pages
 from landlens.plans import crawl as plan
 from landlens.schemas import STORED_LISTING
+from landlens.sources import store as listing_store
 from landlens.session import fresh_dir
 from landlens.sources import frontier as frontier_io
 from landlens.sources.listings import append_listings as append
@@ -260,3 +261,22 @@ def continue_ingest_as_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     for _ in range(2):  # the second start finds nothing left to add
         follow_into_store(arriving, frontier, seen, store, f"{state}/checkpoint").awaitTermination()
     return stored_listings(spark, store)
+
+
+def crawl_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the stored URL list, then the one built from search pages, into one store; ``round`` tells them apart."""
+    store = fresh_dir(spark, "listings")
+    frontier, pages, seen = _ingest_inputs(spark, tables_dir)
+    lists = [frontier, crawl.build_frontier(load(spark, tables_dir, "search_pages"))]
+    for nth, urls in enumerate(lists, 1):
+        # Stopped after its first chunk, then started again, each round ends as if it had run once.
+        for stop_after in (1, None):
+            plan.ingest(urls, pages, seen, store, f"round-{nth}", count=None, chunks=4, batch_no=nth, stop_after=stop_after)
+    stored = listing_store.read_store(spark, store, STORED_LISTING)
+    return plan.from_stored(stored, "batch_no").withColumnRenamed("batch_no", "round")
+
+
+def pending_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing URLs without a usable page so far."""
+    pages = parse_detail_pages(load(spark, tables_dir, "detail_pages")).select("url", "fetched_at", "has_container")
+    return crawl.pending_fetches(load(spark, tables_dir, "frontier_urls"), pages)

@@ -6,9 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.operators import address, attributes as attr, history, price_model, texts, trends
+from landlens.operators import address, attributes as attr, districts, history, price_model, reposts, streets, texts, trends
 from landlens.operators.comparison import appraise
-from landlens.operators.current import current_listings
+from landlens.operators.current import current_listings, has_coordinates
 from landlens.operators.joins import materialized
 from landlens.session import fresh_dir
 from landlens.sources.tables import load
@@ -59,3 +59,33 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "price-model")
     price_model.train(listings.filter(~later)).write().save(path)
     return price_model.predict(PipelineModel.load(path), listings.filter(later)).select("id", "price", "predicted_price")
+
+
+def group_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join listings of one property to groups."""
+    return reposts.group_reposts(materialized(current_listings(load(spark, tables_dir, "listings_raw")), "current"))
+
+
+def misplaced_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise the districts' coordinates in two batches, earlier and later listings, and judge all by them."""
+    listings = _listings_by_area(spark, tables_dir).filter(has_coordinates(F.col("latitude"), F.col("longitude")))
+    listings = listings.filter("province is not null and district is not null")
+    listings = materialized(listings.select("id", "province", "district", "latitude", "longitude", "scraped_at"), "located")
+    path = fresh_dir(spark, "district-summaries")
+    later = F.col("scraped_at") >= F.lit(TEST_FROM).cast("timestamp_ntz")
+    for batch in (listings.filter(~later), listings.filter(later)):
+        districts.add_to_summaries(spark, path, batch)
+    return districts.find_misplaced(spark, path, listings).select(
+        "id", "province", "district", "latitude", "longitude", "lat_q1", "lat_q3", "lon_q1", "lon_q3", "misplaced"
+    )
+
+
+def standardize_street(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's street in the spelling that is common in its district."""
+    listings = load(spark, tables_dir, "listings_raw")
+    raw = listings.select(
+        "url", "id", "short_address", address.province_raw(listings).alias("province_raw"), address.district_raw(listings).alias("district_raw")
+    )
+    provinces = load(spark, tables_dir, "provinces")
+    placed = address.standardize_district(address.standardize_province(raw, provinces), provinces, load(spark, tables_dir, "districts"))
+    return streets.standardize_street(placed).select("url", "id", "street_raw", "street")
