@@ -296,7 +296,7 @@ def land_category(text: Column) -> Column:
 
     Only buildings on the plot count, not those of its surroundings.
     """
-    with_plot = lambda buildings: [f"{verb} {building}" for verb in WITH_PLOT for building in buildings]
+    with_plot = lambda buildings: [f"(?:{'|'.join(WITH_PLOT)}) (?:{'|'.join(buildings)})"]
 
     def category(said: Column) -> Column:
         large = states_itself(said, with_plot(LARGE_BUILDINGS), SURROUNDINGS, within=0)
