@@ -132,11 +132,11 @@ def pack_documents(
             ), int(sequence.max()) + 1
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 2048):
+                some = batch.slice(at, 2048)
                 # A copy, as a slice would keep the texts of its batch in memory.
                 keys.append(some.column(0).take(pa.array(range(some.num_rows))))
-                encoded = [x + end for x in encode(some.column(1).to_pylist())]
+                encoded = [x + end for x in encode(some.column(1))]
                 ids += encoded
                 tokens += sum(map(len, encoded)) // 4
                 if tokens >= BLOCK_TOKENS or len(ids) >= BLOCK_DOCUMENTS:

@@ -126,7 +126,7 @@ def write_sequences(
         ids_of = encoder(vocabulary)
         id_type = np.dtype("<u2") if max(ids_of.vocabulary_size, end_id + 1) <= 1 << 16 else ID_TYPE
         end, task, nth = np.array([end_id], ID_TYPE), TaskContext.get().partitionId(), 0
-        rows = (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256))
+        rows = (batch.slice(at, 2048) for batch in batches for at in range(0, batch.num_rows, 2048))
         some = next(rows, None)
         while some is not None:
             with ExitStack() as stack:
@@ -137,7 +137,7 @@ def write_sequences(
                 index = stack.enter_context(pa.ipc.new_stream(listing, schema))
                 total = 0
                 while some is not None and total < FILE_TOKENS:
-                    found = [np.append(np.frombuffer(x, ID_TYPE), end) for x in ids_of.encode(some.column(1).to_pylist())]
+                    found = [np.append(np.frombuffer(x, ID_TYPE), end) for x in ids_of.encode(some.column(1))]
                     counts = np.array([len(x) for x in found], np.int64)
                     starts = total + np.cumsum(counts) - counts
                     for ids in found:

@@ -3,21 +3,23 @@
 Texts are cut where white space follows a word, and between plain letters and
 the punctuation that ends clauses.  The byte-pair vocabularies in use never merge
 across such a cut, so the ids of the pieces, joined, are the ids of the text.
-Each worker remembers the ids of pieces it has met, which spares most of the
-work on prose.  Texts with other white space, or with the string of a special
+The cuts are found on the bytes of a whole Arrow column, which also numbers the
+distinct pieces; only those are looked up, and each worker remembers the ids of
+pieces it has met.  Texts with other white space, or with the string of a special
 token, are encoded in one go, as the cuts are not proven safe there.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import sys
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from landlens.llm.memory import release_memory
 
@@ -29,9 +31,18 @@ LONGEST_REMEMBERED = 60
 
 ID_TYPE = np.dtype("<u4")
 
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PIECES = re.compile(rf"[ \n]*(?:[{_LETTERS}]++(?=[.,;:!?])|[^ \n]+)|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+#: Texts of about so many bytes are cut at once.
+RUN_BYTES = 8 << 20
+
+# What a byte of UTF-8 is to the cuts.
+_OTHER, _BLANK, _LETTER, _MARK = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list(b" \n")] = _BLANK
+_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = _LETTER
+_KINDS[list(b".,;:!?")] = _MARK
+
+#: Unicode white space but for blanks and line feeds.
+_OTHER_SPACE = "[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -68,10 +79,14 @@ class PieceMemory:
 
     def ids(self, cut: list[list[str]]) -> list[bytes]:
         """The joined ids of each text, given as its pieces."""
+        # The pieces at hand get a small table of their own, as most of them occur many times.
+        here = self.known(set().union(*cut))
+        return [b"".join(map(here.__getitem__, pieces)) for pieces in cut]
+
+    def known(self, pieces: Collection[str]) -> dict[str, bytes]:
+        """The ids of distinct pieces, in their order."""
         if len(self._young) > self._half:
             self._young, self._old = {}, self._young
-        # The pieces at hand get a small table of their own, as most of them occur many times.
-        pieces = set().union(*cut)
         here = dict(zip(pieces, map(self._young.get, pieces)))
         new = [piece for piece, ids in here.items() if ids is None]
         if self._old:
@@ -82,7 +97,7 @@ class PieceMemory:
         made = dict(zip(new, self._encode(new)))
         here.update(made)
         self._young.update((piece, ids) for piece, ids in made.items() if len(piece) <= LONGEST_REMEMBERED)
-        return [b"".join(map(here.__getitem__, pieces)) for pieces in cut]
+        return here
 
 
 class Encoder:
@@ -100,13 +115,45 @@ class Encoder:
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; a null text is empty."""
-        return self._memory.ids([self._cut(text or "") for text in texts])
-
-    def _cut(self, text: str) -> list[str]:
-        whole = _OTHER_SPACE.search(text) or any(token in text for token in self._special)
-        return [text] if whole else _PIECES.findall(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of an Arrow column; a null text is empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        nth = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // RUN_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(nth)) + 1).tolist(), len(texts)]
+        return [ids for start, stop in zip(bounds, bounds[1:]) for ids in self._encode_run(texts.slice(start, stop - start))]
+
+    def _encode_run(self, texts: pa.LargeStringArray) -> list[bytes]:
+        pieces, first = self._cut(texts)
+        if not len(pieces):
+            return [b""] * len(texts)
+        numbered = pieces.dictionary_encode()
+        ids = self._memory.known(numbered.dictionary.to_pylist()).values()
+        placed = pa.array(ids, pa.large_binary(), size=len(ids)).take(numbered.indices)
+        ends = np.frombuffer(placed.buffers()[1], np.int64)[first].tolist()
+        joined = memoryview(placed.buffers()[2] or b"")
+        return [joined[start:stop].tobytes() for start, stop in zip(ends, ends[1:])]
+
+    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The pieces of all texts, and the number of the first piece of each text (and of the end)."""
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if bounds[0] == bounds[-1]:
+            return pa.array([], pa.large_string()), np.zeros(len(bounds), np.int64)
+        kinds = _KINDS[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]]
+        here, before = kinds[1:], kinds[:-1]
+        cuts = (here == _BLANK) & (before != _BLANK) | (here == _MARK) & (before == _LETTER)
+        cuts = np.flatnonzero(cuts) + 1 + bounds[0]
+        whole = pc.match_substring_regex(texts, _OTHER_SPACE)
+        for token in self._special:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        if pc.any(whole).as_py():
+            whole = whole.to_numpy(zero_copy_only=False)
+            cuts = cuts[~whole[np.searchsorted(bounds, cuts, "right") - 1]]
+        starts = np.zeros(len(kinds) + 1, bool)
+        starts[cuts - bounds[0]] = starts[bounds - bounds[0]] = True
+        starts = np.flatnonzero(starts) + bounds[0]
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+        return pieces, np.searchsorted(starts, bounds)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)

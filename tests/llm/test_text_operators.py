@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from landlens.llm import language, mixing, packing, pii, sequences
-from landlens.llm.tokens import ID_TYPE, read_vocabulary
+from landlens.llm.tokens import ID_TYPE, Encoder, read_vocabulary
 from landlens.session import fresh_dir
 
 TEXTS = [None, "", " ", "Hello  world\n\nagain", "tab\tand\u00a0space <|endoftext|>", "naïve 😀 đất " * 50, "a <|endoftext|> b", "don't (stop), he said: \"no!\" ... ok?no;yes", "long text, " * 9000, "x" * 5000, "same", "same"]
@@ -53,6 +55,15 @@ def test_costs_are_balanced():
     assert cost.max() < 1.2 * cost.min()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_any_text_are_the_library_s(name):
+    parts = ["a", "Foo", "é", "ế", "'s", "'", " ", "  ", "\n", "\t", "\xa0", "\u3000", ".", ",", "!", "?", ";", "-", "12", "…", "<|endoftext|>", "<|", "漢", "😀", "\u0301"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(15))) for _ in range(5000)] + [None, "", "long, " * 50_000]
+    plain = Tokenizer.from_str(read_vocabulary(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert Encoder(read_vocabulary(name)).encode(pa.array(["left out", *texts]).slice(1)) == [np.array(e.ids, ID_TYPE).tobytes() for e in plain]
+
+
 def test_token_files_round_trip(spark, documents):
     folder = fresh_dir(spark, "sequences")
     # Short sequences, so that the long text spans several batches.
