@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 
 from landlens.llm.memory import release_memory
 
-#: Pieces remembered per worker, about 150 MB.
-MAX_PIECES = 800_000
+#: Pieces remembered per worker, about 100 MB.
+MAX_PIECES = 500_000
 
 #: Longer pieces are rare and large; they are encoded each time.
 LONGEST_REMEMBERED = 60
@@ -32,7 +32,7 @@ LONGEST_REMEMBERED = 60
 ID_TYPE = np.dtype("<u4")
 
 #: Texts of about so many bytes are cut at once.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 
 # What a byte of UTF-8 is to the cuts.
 _OTHER, _BLANK, _LETTER, _MARK = range(4)
