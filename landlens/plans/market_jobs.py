@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.operators import address, attributes as attr, districts, history, price_model, reposts, streets, texts, trends
+from landlens.operators import address, attributes as attr, districts, history, price_model, reposts, search, streets, texts, trends
 from landlens.operators.comparison import appraise
 from landlens.operators.current import current_listings, has_coordinates
 from landlens.operators.joins import materialized
@@ -16,6 +16,9 @@ from landlens.sources.tables import load
 #: Listings seen from this day on test the price model; earlier ones train it.
 TEST_FROM = "2026-03-01"
 
+#: What visitors of a listing site look for.
+SEARCHES = ["nhà mặt phố", "đất vườn có nhà cấp 4", "biệt thự 1 hầm", "hẻm xe hơi gần chợ", "ngõ ba gác"]
+
 #: Load batches that the price history takes in one merge, in days.
 MERGE_DAYS = 180
 
@@ -89,3 +92,13 @@ def standardize_street(spark: SparkSession, tables_dir: str) -> DataFrame:
     provinces = load(spark, tables_dir, "provinces")
     placed = address.standardize_district(address.standardize_province(raw, provinces), provinces, load(spark, tables_dir, "districts"))
     return streets.standardize_street(placed).select("url", "id", "street_raw", "street")
+
+
+def search_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the earlier listings, extend the index by the later ones, and rank listings for common searches."""
+    listings = load(spark, tables_dir, "listings_raw")
+    path = fresh_dir(spark, "search-index")
+    later = F.col("scraped_at") >= F.lit(TEST_FROM).cast("timestamp_ntz")
+    for batch in (listings.filter(~later), listings.filter(later)):
+        search.add_to_index(spark, path, batch)
+    return search.search(spark, path, SEARCHES)
