@@ -127,7 +127,8 @@ def train(labelled: DataFrame, key: str, text_column: str = "text", language_col
         yield counted()
 
     counts = stored(
-        sample.select("lang", "text")
+        # The sample is small, but may come from few files, so it is dealt to all cores.
+        sample.select("lang", "text").repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(count, "lang string, length int, gram string, n long")
         .groupBy("length", "gram", "lang")
         .agg(F.sum("n").alias("n")),
