@@ -66,7 +66,7 @@ def plot_shape(text: Column, default: str | None = DEFAULT_HOUSE_SHAPE) -> Colum
         shapes = [F.when(states_itself(said, keywords, NEGATIONS, within=2), F.lit(shape)) for shape, keywords in SHAPE_KEYWORDS]
         return F.coalesce(*shapes, F.lit(default).cast("string"))
 
-    return bind(clauses(text), named)
+    return bind(clauses(text, about=[word for _, keywords in SHAPE_KEYWORDS for word in keywords]), named)
 
 
 # --- remaining quality ------------------------------------------------------------------
@@ -133,7 +133,7 @@ def construction_cost(df: DataFrame, floors: Column) -> Column:
     Reads the title and the (already cut) description as written in
     ``df``.  Unknown storeys count as two or more.
     """
-    title = clauses(df["title"])
+    title = clauses(df["title"], about=VILLAS)
     villa = states(title, VILLAS)
 
     def cost(said: Column) -> Column:
@@ -149,7 +149,7 @@ def construction_cost(df: DataFrame, floors: Column) -> Column:
             .cast("bigint")
         )
 
-    return bind(clauses(texts.text(df, "dot")), cost)
+    return bind(clauses(texts.text(df, "dot"), about=[*BASIC_HOUSES, "nhà trệt", "hầm"]), cost)
 
 
 # --- built footprint and floor area -------------------------------------------------------
@@ -167,19 +167,21 @@ def footprint(text: Column, area: Column) -> Column:
         open_land = states(said, CROPLAND) & states(said, GARDEN)
         return F.when(~open_land | states_itself(said, FULL_RESIDENTIAL, NEGATIONS), area)
 
-    return bind(clauses(text), built)
+    return bind(clauses(text, about=GARDEN), built)
 
 
 # A decimal comma, kept apart from the points of a figure.
 _COMMA = "·"
 _AREA = rf"(\d{{1,9}}(?:\.\d{{1,3}}){{0,3}}(?:{_COMMA}\d{{1,3}})?) ?m[²2]"
-_FLOOR_SPACE = "(?:sàn|diện tích sử dụng|dtsd|dt sử dụng)"
+FLOOR_SPACE = ["sàn", "diện tích sử dụng", "dtsd", "dt sử dụng"]
+_FLOOR_SPACE = f"(?:{'|'.join(FLOOR_SPACE)})"
 # "diện tích sàn 180m2", else "180m2 sàn".
 _STATED_FLOOR_AREAS = [rf" {_FLOOR_SPACE} \D{{0,40}}{_AREA}", rf"(?<![\d.{_COMMA}]){_AREA} \D{{0,40}}{_FLOOR_SPACE} "]
 
 
 def _square_metres(found: Column) -> Column:
-    """A figure in which a point parts thousands if a comma or three digits follow it."""
+    """A figure in which a point parts thousands if a comma or three digits follow it; NULL for no figure."""
+    found = F.nullif(found, F.lit(""))
     thousands = found.contains(_COMMA) | found.rlike(r"^[1-9]\d{0,2}(\.\d{3})+$")
     whole = F.when(thousands, F.replace(found, F.lit("."), F.lit(""))).otherwise(found)
     return F.replace(whole, F.lit(_COMMA), F.lit(".")).try_cast("double")
@@ -189,7 +191,7 @@ def floor_area(text: Column, footprint_m2: Column, floors: Column) -> Column:
     """Total floor area: the first figure stated for it, else footprint × storeys."""
     stated = lambda clause: F.coalesce(*[_square_metres(F.regexp_extract(clause, p, 1)) for p in _STATED_FLOOR_AREAS])
     with_commas = F.regexp_replace(text, r"(?<=\d),(?=\d)", _COMMA)
-    figures = F.array_compact(F.transform(clauses(with_commas), stated))
+    figures = F.array_compact(F.transform(F.split(clauses(with_commas, about=FLOOR_SPACE), "\n"), stated))
     return F.coalesce(F.get(figures, 0), round2(footprint_m2 * floors))
 
 
@@ -215,12 +217,12 @@ NEAR_LANE = ["gần", "cạnh", "sát", "giáp", "cách", "ra", "tới", "đến
 def lane_width(df: DataFrame, text: Column) -> Column:
     """Access-lane width: spec "Đường vào" up to 15 m, else that of the first lane the text gives as the access."""
     figure = F.regexp_extract(F.translate(spec_value(df["other_info"], "Đường vào"), ",", "."), r"^\s*(\d+(?:\.\d+)?)\s*m?\s*$", 1)
-    from_spec = figure.try_cast("double")
+    from_spec = F.nullif(figure, F.lit("")).try_cast("double")
 
     pattern = stated([lane for lane, _ in LANE_WIDTHS], NEAR_LANE, within=1)
-    lanes = F.filter(F.transform(clauses(text), lambda clause: F.regexp_extract(clause, pattern, 1)), lambda lane: lane != "")
+    lane = F.regexp_extract(clauses(text, about=[lane for lane, _ in LANE_WIDTHS]), pattern, 1)
     widths = F.create_map(*[F.lit(x) for lane in LANE_WIDTHS for x in lane])
-    return F.coalesce(F.when(from_spec <= MAX_SPEC_LANE_WIDTH, from_spec), F.try_element_at(widths, F.get(lanes, 0)))
+    return F.coalesce(F.when(from_spec <= MAX_SPEC_LANE_WIDTH, from_spec), F.try_element_at(widths, lane))
 
 
 # --- land use -----------------------------------------------------------------------

@@ -125,7 +125,7 @@ _LENGTH_THEN_ROAD = rf"(?<![\d.]){_LENGTH}(?:là |đi )?ra {_ROAD}"
 
 
 def _metres(number: Column, unit: Column) -> Column:
-    return number.try_cast("double") * F.when(unit == "km", 1000.0).otherwise(1.0)
+    return F.nullif(number, F.lit("")).try_cast("double") * F.when(unit == "km", 1000.0).otherwise(1.0)
 
 
 def road_distance(df: DataFrame, text: Column, frontage_label: Column) -> Column:
@@ -148,10 +148,15 @@ def road_distance(df: DataFrame, text: Column, frontage_label: Column) -> Column
         return F.coalesce(*found)
 
     def from_prose(said: Column) -> Column:
-        about_roads = F.filter(said, lambda clause: any_term(clause, MAIN_ROADS))
-        rough = [F.when(states(about_roads, [term]), F.lit(metres)) for term, metres in ROUGH_DISTANCES]
+        about_roads = F.filter(F.split(said, "\n"), lambda clause: any_term(clause, MAIN_ROADS))
         shallow = F.when(states(said, [SHALLOW_ALLEY]), F.lit(SHALLOW_ALLEY_DISTANCE))
-        return F.coalesce(F.get(F.array_compact(F.transform(about_roads, stated)), 0), *rough, shallow)
+
+        def of_roads(roads: Column) -> Column:
+            lengths = F.when(roads.rlike(_LENGTH), F.array_compact(F.transform(F.split(roads, "\n"), stated)))
+            rough = [F.when(states(roads, [term]), F.lit(metres)) for term, metres in ROUGH_DISTANCES]
+            return F.coalesce(F.get(lengths, 0), *rough, shallow)
+
+        return bind(F.array_join(about_roads, "\n"), of_roads)
 
     return (
         F.when(from_spec >= MIN_SPEC_ROAD_DISTANCE, from_spec)

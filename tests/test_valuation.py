@@ -360,3 +360,13 @@ def test_rule_projection_runs_without_python(spark, sf001, mode):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                      "ArrowEvalPython", "MapInPandas"):
         assert operator not in plan, operator
+
+
+def test_a_text_is_cut_into_clauses_only_if_it_may_hold_a_term(spark):
+    from landlens.functions.text import clauses
+
+    made_up = ["Đất VƯỜN, gần chợ. Giá 1,5 tỷ", "Đất nền, gần chợ", "", None]
+    df = spark.createDataFrame([(text,) for text in made_up], "t string")
+    rows = df.select(clauses(F.col("t"), about=["đất vườn"]).alias("c"), clauses(F.col("t")).alias("all")).collect()
+    assert [row.c for row in rows] == [" đất vườn \n gần chợ \n giá 1.5 tỷ ", "", "", ""]
+    assert rows[0].all == rows[0].c and rows[1]["all"] == " đất nền \n gần chợ "
