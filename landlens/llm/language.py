@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.llm.files import stored
+from landlens.llm.memory import release_memory
 from landlens.operators.joins import checked_broadcast
 from landlens.session import ship_package
 from landlens.sources.tables import load
@@ -41,13 +42,32 @@ def ngrams(word: str, length: int) -> list[str]:
     return [padded[i : i + length] for i in range(len(padded) - length + 1)]
 
 
+def gram_counts(seen: Counter) -> Iterator[pa.RecordBatch]:
+    """How often each word and n-gram occurs by language, from the counts of (language, word).
+
+    Each batch holds one length: the n-grams of all lengths together take several times the memory.
+    """
+    for length in range(LONGEST + 1):
+        grams: Counter = Counter()
+        for (lang, word), n in seen.items():
+            for gram in ngrams(word, length) if length else [word]:
+                grams[lang, gram] += n
+        langs, texts = zip(*grams) if grams else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array([length] * len(grams), pa.int32()), pa.array(texts, pa.string()), pa.array(grams.values(), pa.int64())],
+            names=["lang", "length", "gram", "n"],
+        )
+
+
 class LanguageModel:
     """Log frequencies by language. ``counts`` maps (length, gram) to a count per language; length 0 is a word."""
 
     def __init__(self, languages: list[str], counts: dict[tuple[int, str], list[int]]):
         self.languages = languages
-        self._row = {gram: row for row, gram in enumerate(counts)}
-        self._words = {gram: row for (length, gram), row in self._row.items() if length == 0}
+        self._rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+        for row, (length, gram) in enumerate(counts):
+            self._rows[length][gram] = row
+        self._words = self._rows[0]
         table = np.array(list(counts.values()), np.float64).reshape(-1, len(languages))
         lengths = np.array([length for length, _ in counts], np.int64)
         for length in range(LONGEST + 1):
@@ -63,11 +83,11 @@ class LanguageModel:
         if (found := self._unseen.get(word)) is None:
             found = np.zeros(len(self.languages))
             for length in range(LONGEST, 0, -1):
-                rows = [r for gram in ngrams(word, length) if (r := self._row.get((length, gram))) is not None]
+                rows = [r for gram in ngrams(word, length) if (r := self._rows[length].get(gram)) is not None]
                 if rows:
                     found = self._table[rows].mean(axis=0)
                     break
-            if len(self._unseen) > 200_000:
+            if len(self._unseen) > 50_000:
                 self._unseen.clear()
             self._unseen[word] = found
         return found
@@ -104,27 +124,17 @@ def train(labelled: DataFrame, key: str, text_column: str = "text", language_col
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
 
-        def counted() -> pa.RecordBatch:
-            grams: Counter = Counter()
-            for (lang, word), n in seen.items():
-                grams[lang, 0, word] += n
-                for length in range(1, LONGEST + 1):
-                    for gram in ngrams(word, length):
-                        grams[lang, length, gram] += n
-            langs, lengths, texts = zip(*grams) if grams else ((), (), ())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(lengths, pa.int32()), pa.array(texts, pa.string()), pa.array(grams.values(), pa.int64())],
-                names=["lang", "length", "gram", "n"],
-            )
-
+        release_memory()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for word, n in words_of(text).items():
                     seen[lang, word] += n
             if len(seen) > 200_000:
-                yield counted()
+                yield from gram_counts(seen)
                 seen.clear()
-        yield counted()
+        yield from gram_counts(seen)
+        seen.clear()
+        release_memory()
 
     counts = stored(
         # The sample is small, but may come from few files, so it is dealt to all cores.

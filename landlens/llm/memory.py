@@ -4,12 +4,27 @@ from __future__ import annotations
 
 import ctypes
 import gc
+from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 
+_KEPT: list = []
+
+
+def kept_by_worker(build: Callable) -> Callable:
+    """Keep what ``build`` returned last for later tasks of a worker, until another operator needs the memory."""
+    _KEPT.append(lru_cache(maxsize=1)(build))
+    return _KEPT[-1]
+
 
 def release_memory() -> None:
-    """Give what earlier tasks of this worker have freed back to the system, before a large cache is built."""
+    """Drop what this worker keeps for other operators and give all free memory back to the system.
+
+    Operators call this before they build something large.
+    """
+    for kept in _KEPT:
+        kept.cache_clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landlens.llm.memory import release_memory
+from landlens.llm.memory import kept_by_worker, release_memory
 from landlens.llm.tokens import ID_TYPE, PieceMemory, little_endian, vocabulary_path
 from landlens.session import ship_package
 from landlens.sources.tables import load
@@ -111,7 +110,7 @@ class PieceEncoder:
         return little_endian(ids)
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def piece_encoder(model: bytes) -> PieceEncoder:
     """This worker's encoder for a model; later tasks reuse it."""
     release_memory()

@@ -15,13 +15,12 @@ import os
 import sys
 from array import array
 from collections.abc import Callable, Collection, Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landlens.llm.memory import release_memory
+from landlens.llm.memory import kept_by_worker, release_memory
 
 #: Pieces remembered per worker, about 100 MB.
 MAX_PIECES = 500_000
@@ -160,7 +159,7 @@ class Encoder:
         return (little_endian(e.ids) for e in encoded)
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder for a vocabulary; later tasks reuse it."""
     release_memory()

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landlens.llm import language, mixing, packing, pii, sequences
+from landlens.llm import language, memory, mixing, packing, pii, sequences
 from landlens.llm.tokens import ID_TYPE, Encoder, read_vocabulary
 from landlens.session import fresh_dir
 
@@ -163,3 +163,22 @@ def test_mixing_meets_targets(spark):
 def test_digest_column_of_spans(spark):
     spans = spark.createDataFrame([(1, "a@b.co")], "doc_id long, text string").transform(pii.with_spans)
     assert spans.select(F.sha2(pii.listed(F.col("spans")), 256)).first()[0] == hashlib.sha256(b"email:0:6").hexdigest()
+
+
+def test_language_counts_come_one_length_at_a_time():
+    batches = [batch.to_pylist() for batch in language.gram_counts(Counter({("vi", "ao"): 2, ("en", "a"): 1}))]
+    assert [{row["length"] for row in rows} for rows in batches] == [{0}, {1}, {2}, {3}, {4}, set()]
+    assert {(row["lang"], row["gram"]): row["n"] for row in batches[2]} == {
+        ("vi", " a"): 2, ("vi", "ao"): 2, ("vi", "o "): 2, ("en", " a"): 1, ("en", "a "): 1
+    }
+
+
+def test_a_worker_drops_what_it_keeps_when_memory_is_needed():
+    built = []
+    keep = memory.kept_by_worker(lambda name: built.append(name))
+    for _ in range(2):
+        keep("table")
+    assert built == ["table"]
+    memory.release_memory()
+    keep("table")
+    assert built == ["table", "table"]
