@@ -1,14 +1,14 @@
 """SentencePiece encoding of merge-type vocabularies, and decoding.
 
-A text starts as single characters.  An agenda holds the pairs of neighbours
-that form a piece; the pair of highest score merges first, the leftmost on ties,
-and its new neighbours join the agenda, until no pair is left.
+A text starts as single characters.  Of the pairs of neighbours that form a
+piece, the one of highest score merges first, the leftmost on ties, until no
+pair is left.  Words merge side by side, one pair of each at a time; for long
+runs of characters an agenda holds the pairs in order.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landlens.llm.memory import kept_by_worker, release_memory
-from landlens.llm.tokens import ID_TYPE, PieceMemory, little_endian, vocabulary_path
+from landlens.llm.tokens import ID_TYPE, PieceMemory, id_column, parted, text_bounds, vocabulary_path
 from landlens.session import ship_package
 from landlens.sources.tables import load
 
@@ -27,7 +27,12 @@ from landlens.sources.tables import load
 BLANK = "▁"
 
 #: Texts are encoded and checked in runs of about so many characters.
-RUN_CHARACTERS = 1_000_000
+RUN_CHARACTERS = 2_000_000
+
+#: Words of at most so many characters merge side by side, so many words at once.
+SHORT, SIDE_BY_SIDE = 24, 50_000
+
+_NO_PAIR = np.iinfo(np.int32).max
 
 
 def read_model(name: str, folder: str | None = None) -> bytes:
@@ -65,15 +70,94 @@ class PieceEncoder:
             else None
         )
         # No piece has a blank after another character, or holds a line feed, so none spans such a cut.
-        inner = any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self._ids)
-        self._cuts = re.compile(r"(?s).+" if inner else rf"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
-        self._memory = PieceMemory(lambda pieces: map(self._merge, pieces))
+        self._whole = any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self._ids)
+        self._memory = PieceMemory(self._encode_pieces)
+
+        # Symbols are ids from 1; 0 is none.  A pair of symbols is one number, in ascending order.
+        self._symbols = np.zeros(0x110000, np.int64)
+        for piece, id_ in self._ids.items():
+            if len(piece) == 1:
+                self._symbols[ord(piece)] = id_ + 1
+        self._size = len(definition.pieces) + 1
+        ranks = {cost: rank for rank, cost in enumerate(sorted(set(self._costs.values())))}
+        pairs = sorted(
+            ((self._ids[piece[:at]] + 1) * self._size + self._ids[piece[at:]] + 1, ranks[self._costs[piece]], id_ + 1)
+            for piece, id_ in self._ids.items()
+            for at in range(1, len(piece))
+            if piece[:at] in self._ids and piece[at:] in self._ids
+        )
+        self._pairs, self._ranks, self._merged = np.array([*pairs, (1 << 62, 0, 0)], np.int64).T.copy()
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
-        return self._memory.ids([self._cuts.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts])
+        column = pa.array([BLANK + t.replace(" ", BLANK) if t else "" for t in texts], pa.large_string())
+        bounds = text_bounds(column)
+        if bounds[0] == bounds[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(column.buffers()[2], np.uint8)[: bounds[-1]]
+        starts = np.zeros(len(data) + 1, bool)
+        if not self._whole:
+            first, second, third = BLANK.encode()
+            blank = np.zeros(len(data), bool)
+            blank[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            starts[:-1] = blank
+            starts[3:-1] &= ~blank[:-3]
+            line_ends = np.flatnonzero(data == ord("\n"))
+            starts[line_ends] = starts[line_ends + 1] = True
+        return self._memory.ids(*parted(column, np.flatnonzero(starts)))
+
+    def _encode_pieces(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        lengths = pc.utf8_length(pieces).to_numpy().astype(np.int64)
+        points = np.frombuffer("".join(pieces.to_pylist()).encode("utf-32-le"), "<u4")
+        symbols = self._symbols[points]
+        ends = np.cumsum(lengths)
+        unknown = np.concatenate([[0], np.cumsum(symbols == 0)])
+        short = (lengths <= SHORT) & (unknown[ends] == unknown[ends - lengths])
+        symbols, few = symbols[np.repeat(short, lengths)], lengths[short]
+        at = np.concatenate([[0], np.cumsum(few)])
+        parts = [
+            id_column(*self._merge_words(symbols[at[i] : at[min(i + SIDE_BY_SIDE, len(few))]], few[i : i + SIDE_BY_SIDE]))
+            for i in range(0, len(few), SIDE_BY_SIDE)
+        ]
+        others = [self._merge(piece) for piece in pieces.filter(pa.array(~short)).to_pylist()]
+        parts.append(id_column(np.array([i for ids in others for i in ids], ID_TYPE), np.array([len(ids) for ids in others], np.int64)))
+        order = np.argsort(np.concatenate([np.flatnonzero(short), np.flatnonzero(~short)]))
+        return pa.concat_arrays(parts).take(pa.array(order))
+
+    def _pair(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys that order pairs of symbols by score and place, and what the pairs merge to."""
+        wanted = left * self._size + right
+        at = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[at] == wanted, self._ranks[at] * (SHORT + 2) + place, _NO_PAIR), self._merged[at]
+
+    def _merge_words(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many short words, given their symbols one after the other, and how many each word has."""
+        places = np.arange(lengths.max() + 2)
+        # A row for each place in a word, between two rows without symbols, and a column for each word.
+        rows = np.zeros((len(lengths), len(places)), np.int64)
+        rows[(places > 0) & (places <= lengths[:, None])] = symbols
+        grid = rows.T.copy()
+        after = np.repeat(places[:, None] + 1, len(lengths), axis=1)
+        before = after - 2
+        keys, merged = np.full(grid.shape, _NO_PAIR, np.int32), np.zeros(grid.shape, np.int32)
+        keys[:-1], merged[:-1] = self._pair(grid[:-1], grid[1:], places[:-1, None])
+        while True:
+            best = keys.min(axis=0)
+            word = np.flatnonzero(best != _NO_PAIR)
+            if not len(word):
+                break
+            left = best[word] % (SHORT + 2)
+            right = after[left, word]
+            end, start = after[right, word], before[left, word]
+            grid[left, word], grid[right, word] = merged[left, word], 0
+            keys[right, word] = _NO_PAIR
+            after[left, word], before[end, word] = end, left
+            keys[left, word], merged[left, word] = self._pair(grid[left, word], grid[end, word], left)
+            keys[start, word], merged[start, word] = self._pair(grid[start, word], grid[left, word], start)
+        rows = grid.T
+        return rows[rows > 0] - 1, (rows > 0).sum(axis=1)
 
-    def _merge(self, text: str) -> bytes:
+    def _merge(self, text: str) -> list[int]:
         costs = self._costs
         symbols: list[str] = list(text)
         after = list(range(1, len(symbols) + 1))
@@ -107,7 +191,7 @@ class PieceEncoder:
                 ids += [self._bytes[byte] for byte in symbol.encode()]
             else:
                 ids.append(self._unknown)
-        return little_endian(ids)
+        return ids
 
 
 @kept_by_worker

@@ -12,9 +12,8 @@ token, are encoded in one go, as the cuts are not proven safe there.
 from __future__ import annotations
 
 import os
-import sys
-from array import array
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,10 @@ import pyarrow.compute as pc
 
 from landlens.llm.memory import kept_by_worker, release_memory
 
-#: Pieces remembered per worker, about 100 MB.
+#: Pieces remembered per worker, about 20 MB.
 MAX_PIECES = 500_000
 
-#: Longer pieces are rare and large; they are encoded each time.
+#: Pieces of more bytes are rare and large; they are encoded each time.
 LONGEST_REMEMBERED = 60
 
 ID_TYPE = np.dtype("<u4")
@@ -55,48 +54,59 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def little_endian(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers; for the few of a piece this is faster than numpy."""
-    values = array("I", ids)
-    if sys.byteorder == "big":
-        values.byteswap()
-    return values.tobytes()
+def id_column(ids: np.ndarray, counts: np.ndarray) -> pa.LargeBinaryArray:
+    """The ids of several pieces, given one after the other, as a column with one value a piece."""
+    ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]) * ID_TYPE.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(ID_TYPE))])
+
+
+def text_bounds(texts: pa.LargeStringArray) -> np.ndarray:
+    """Where each text starts in the bytes of its column, and where the last one ends."""
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+
+
+def parted(texts: pa.LargeStringArray, cuts: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The pieces of all texts between cuts, and the number of the first piece of each text (and of the end)."""
+    bounds = text_bounds(texts)
+    starts = np.zeros(bounds[-1] - bounds[0] + 1, bool)
+    starts[cuts - bounds[0]] = starts[bounds - bounds[0]] = True
+    starts = np.flatnonzero(starts) + bounds[0]
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
+    return pieces, np.searchsorted(starts, bounds)
 
 
 class PieceMemory:
-    """The ids of pieces met before, as bytes.
+    """The ids of pieces met before, those met last first; pieces not met for long leave when it is full.
 
-    It holds two generations.  When the young one is full, the old one goes and
-    the young one takes its place; pieces met again move back to the young one,
-    so those in use stay and rare ones leave.
+    Both are Arrow columns, which take a fraction of the memory of Python texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = MAX_PIECES):
-        self._encode, self._half = encode, max_pieces // 2
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[pa.LargeStringArray], pa.LargeBinaryArray], max_pieces: int = MAX_PIECES):
+        self._encode, self._max_pieces = encode, max_pieces
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def ids(self, cut: list[list[str]]) -> list[bytes]:
-        """The joined ids of each text, given as its pieces."""
-        # The pieces at hand get a small table of their own, as most of them occur many times.
-        here = self.known(set().union(*cut))
-        return [b"".join(map(here.__getitem__, pieces)) for pieces in cut]
+    def ids(self, pieces: pa.LargeStringArray, first: np.ndarray) -> list[bytes]:
+        """The joined ids of each text, given all pieces and the number of each text's first one (and of the end)."""
+        numbered = pieces.dictionary_encode()
+        placed = self.known(numbered.dictionary).take(numbered.indices)
+        ends = np.frombuffer(placed.buffers()[1], np.int64)[first].tolist()
+        joined = memoryview(placed.buffers()[2] or b"")
+        return [joined[start:stop].tobytes() for start, stop in zip(ends, ends[1:])]
 
-    def known(self, pieces: Collection[str]) -> dict[str, bytes]:
+    def known(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """The ids of distinct pieces, in their order."""
-        if len(self._young) > self._half:
-            self._young, self._old = {}, self._young
-        here = dict(zip(pieces, map(self._young.get, pieces)))
-        new = [piece for piece, ids in here.items() if ids is None]
-        if self._old:
-            again = {piece: self._old[piece] for piece in new if piece in self._old}
-            new = [piece for piece in new if piece not in again]
-            here.update(again)
-            self._young.update(again)
-        made = dict(zip(new, self._encode(new)))
-        here.update(made)
-        self._young.update((piece, ids) for piece, ids in made.items() if len(piece) <= LONGEST_REMEMBERED)
-        return here
+        places = pc.fill_null(pc.index_in(pieces, value_set=self._pieces), -1).to_numpy().astype(np.int64)
+        new = places < 0
+        others = np.ones(len(self._pieces), bool)
+        others[places[~new]] = False
+        places[new] = len(self._pieces) + np.arange(new.sum())
+        ids = pa.concat_arrays([self._ids, self._encode(pieces.filter(pa.array(new)))]).take(pa.array(places))
+
+        short = pc.less_equal(pc.binary_length(pieces), LONGEST_REMEMBERED)
+        others = pa.array(np.flatnonzero(others)[: max(0, self._max_pieces - len(pieces))])
+        self._pieces = pa.concat_arrays([pieces.filter(short)[: self._max_pieces], self._pieces.take(others)])
+        self._ids = pa.concat_arrays([ids.filter(short)[: self._max_pieces], self._ids.take(others)])
+        return ids
 
 
 class Encoder:
@@ -122,23 +132,14 @@ class Encoder:
         return [ids for start, stop in zip(bounds, bounds[1:]) for ids in self._encode_run(texts.slice(start, stop - start))]
 
     def _encode_run(self, texts: pa.LargeStringArray) -> list[bytes]:
-        pieces, first = self._cut(texts)
-        if not len(pieces):
+        bounds = text_bounds(texts)
+        if bounds[0] == bounds[-1]:
             return [b""] * len(texts)
-        numbered = pieces.dictionary_encode()
-        ids = self._memory.known(numbered.dictionary.to_pylist()).values()
-        placed = pa.array(ids, pa.large_binary(), size=len(ids)).take(numbered.indices)
-        ends = np.frombuffer(placed.buffers()[1], np.int64)[first].tolist()
-        joined = memoryview(placed.buffers()[2] or b"")
-        return [joined[start:stop].tobytes() for start, stop in zip(ends, ends[1:])]
+        return self._memory.ids(*parted(texts, self._cuts(texts, bounds)))
 
-    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-        """The pieces of all texts, and the number of the first piece of each text (and of the end)."""
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        if bounds[0] == bounds[-1]:
-            return pa.array([], pa.large_string()), np.zeros(len(bounds), np.int64)
-        kinds = _KINDS[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]]
+    def _cuts(self, texts: pa.LargeStringArray, bounds: np.ndarray) -> np.ndarray:
+        """Where the texts may be cut, in the bytes of their column."""
+        kinds = _KINDS[np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]]
         here, before = kinds[1:], kinds[:-1]
         cuts = (here == _BLANK) & (before != _BLANK) | (here == _MARK) & (before == _LETTER)
         cuts = np.flatnonzero(cuts) + 1 + bounds[0]
@@ -148,15 +149,12 @@ class Encoder:
         if pc.any(whole).as_py():
             whole = whole.to_numpy(zero_copy_only=False)
             cuts = cuts[~whole[np.searchsorted(bounds, cuts, "right") - 1]]
-        starts = np.zeros(len(kinds) + 1, bool)
-        starts[cuts - bounds[0]] = starts[bounds - bounds[0]] = True
-        starts = np.flatnonzero(starts) + bounds[0]
-        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
-        return pieces, np.searchsorted(starts, bounds)
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return (little_endian(e.ids) for e in encoded)
+        return cuts
+
+    def _encode_pieces(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return id_column(np.fromiter(chain.from_iterable(encoded), ID_TYPE, counts.sum()), counts)
 
 
 @kept_by_worker
