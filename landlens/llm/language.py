@@ -7,7 +7,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,10 +163,12 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """
     sent = spark.sparkContext.broadcast(model)
 
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sent.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+    def predict(texts: pa.Array) -> pa.Array:
+        # Only one text at a time is held as a Python string.
+        languages, scores = zip(*(sent.value.predict(text.as_py()) for text in texts)) if len(texts) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
-    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+    return F.arrow_udf(predict, "lang_pred string, score double")(text)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

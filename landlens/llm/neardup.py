@@ -13,6 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 from landlens.llm.components import connected_components
 from landlens.llm.files import stored
+from landlens.llm.memory import returning_memory
 from landlens.operators.joins import checked_broadcast
 from landlens.session import ship_package
 from landlens.sources.tables import load
@@ -121,7 +122,7 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: s
                 )
 
     return documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(
-        prints, "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
+        returning_memory(prints), "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
     )
 
 
@@ -147,7 +148,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(check, "a long, b long")
+    return joined.mapInArrow(returning_memory(check), "a long, b long")
 
 
 def link_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -243,7 +244,7 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["bucket", "n"])
 
-    buckets = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    buckets = texts.select("text").mapInArrow(returning_memory(count), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(1 << BUCKET_BITS, np.int64)
     frequency[buckets["bucket"].to_numpy()] = buckets["n"].to_numpy()
 
@@ -259,7 +260,7 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "component", "size", "shingle", "rest"])
 
     return texts.select("doc_id", "component", "text").mapInArrow(
-        rarest, "doc_id long, component long, size long, shingle long, rest long"
+        returning_memory(rarest), "doc_id long, component long, size long, shingle long, rest long"
     )
 
 

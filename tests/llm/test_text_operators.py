@@ -182,3 +182,13 @@ def test_a_worker_drops_what_it_keeps_when_memory_is_needed():
     memory.release_memory()
     keep("table")
     assert built == ["table", "table"]
+
+
+def test_a_task_gives_memory_back_before_and_after():
+    built = []
+    kept = memory.kept_by_worker(lambda: built.append("large"))
+    kept()
+    task = memory.returning_memory(lambda batches: (kept() or batch for batch in batches))
+    assert list(task(iter([1, 2]))) == [1, 2] and len(built) == 2
+    kept()
+    assert len(built) == 3
