@@ -269,14 +269,17 @@ def land_use(text: Column, short_address: Column) -> Column:
 
     def label(said: Column) -> Column:
         stated = [F.when(states_itself(said, terms, NOT_OF_THE_PLOT), F.lit(name)) for name, terms in LAND_PURPOSES.items()]
-        found = F.array_compact(F.array(*stated))
-        only = F.coalesce(F.get(found, 0), F.lit(LAND_USE_RESIDENTIAL))
         urban = urban_address | states_itself(said, URBAN_RESIDENTIAL, NOT_OF_THE_PLOT)
-        return (
-            F.when(F.size(found) > 1, F.lit(LAND_USE_SEVERAL))
-            .when((only == LAND_USE_RESIDENTIAL) & urban, F.lit(LAND_USE_URBAN_RESIDENTIAL))
-            .otherwise(only)
-        )
+
+        def of_classes(found: Column) -> Column:
+            only = F.coalesce(F.get(found, 0), F.lit(LAND_USE_RESIDENTIAL))
+            return (
+                F.when(F.size(found) > 1, F.lit(LAND_USE_SEVERAL))
+                .when((only == LAND_USE_RESIDENTIAL) & urban, F.lit(LAND_USE_URBAN_RESIDENTIAL))
+                .otherwise(only)
+            )
+
+        return bind(F.array_compact(F.array(*stated)), of_classes)
 
     return bind(clauses(text), label)
 

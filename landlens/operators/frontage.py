@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landlens.functions.nested import bind, spec_value
-from landlens.functions.patterns import IU
+from landlens.functions.patterns import IU, starts_like
 from landlens.functions.text import any_term, clauses, states, states_itself, title_case, trim_ws
 from landlens.operators import texts
 
@@ -25,7 +25,7 @@ FRONT_UNCLEAR = "Drop"
 STREET_WORDS = ["đường", "phố", "quốc lộ", "tỉnh lộ", "đại lộ", "xa lộ"]
 UNIT_WORDS = ["phường", "xã", "thị trấn", "quận", "huyện", "thị xã", "thành phố", "tỉnh"]
 
-_STREET = rf"{IU}(?<!thành )(?<![\p{{L}}\p{{N}}])(?:{'|'.join(STREET_WORDS)})\s"
+_STREET = rf"{IU}{starts_like(STREET_WORDS)}(?<!thành )(?<![\p{{L}}\p{{N}}])(?:{'|'.join(STREET_WORDS)})\s"
 _FROM_STREET = _STREET + r"[^(\-–]+"
 _NEXT_UNIT = rf"{IU}\s(?:{'|'.join(UNIT_WORDS)})\s.*"
 # In a title, prose follows the name; the name's words have capitals or digits.
@@ -78,11 +78,7 @@ def frontage(df: DataFrame) -> Column:
     def by_prose(said: Column) -> Column:
         on_street = states_itself(said, ON_STREET, NEARBY, unless=[*PLANNED, _AWAY])
         in_alley = states_itself(said, IN_ALLEY, NEARBY, unless=NO_ALLEY + PLANNED)
-        return (
-            F.when(on_street & in_alley, F.lit(FRONT_UNCLEAR))
-            .when(on_street, F.lit(FRONT_STREET))
-            .when(in_alley, F.lit(FRONT_ALLEY))
-        )
+        return F.when(on_street, F.when(in_alley, F.lit(FRONT_UNCLEAR)).otherwise(F.lit(FRONT_STREET))).when(in_alley, F.lit(FRONT_ALLEY))
 
     return F.when(by_address, F.lit(FRONT_ALLEY)).when(
         df["short_address"].isNotNull(), bind(clauses(texts.text(df, "dot")), by_prose)

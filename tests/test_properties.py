@@ -8,13 +8,15 @@ newline runs; they are made up for the test.
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import python_rules as R
 from landlens.functions.numbers import local_number
-from landlens.functions.text import strip_contact
+from landlens.functions.text import one_of, strip_contact
 
 _PIECES = st.sampled_from(
     ["1", "23", "4.5", "1.234,5", ",", ".", " ", "\n", "\n\n\n", "\t", "m²", "tỷ", "triệu",
@@ -43,3 +45,18 @@ def test_contact_cut_matches_python_and_is_idempotent(spark, texts):
     for r in twice.collect():
         assert r["c"] == R.strip_contact(texts[r["i"]])
         assert r["cc"] == r["c"]
+
+
+def test_one_of_matches_its_terms_alone():
+    terms = ["chữ l", "chữ l hẹp", "chữ t", "hình l", "mới 100%", "c4", "c4"]
+    pattern = re.compile(one_of(terms))
+    assert pattern.pattern.count("chữ") <= 1
+    assert all(pattern.fullmatch(term) for term in terms)
+    assert not any(pattern.fullmatch(text) for text in ["", "c", "chữ", "chữ ", "hình t", "chữ t hẹp"])
+
+
+def test_contact_cut_ignores_the_case_of_every_letter(spark):
+    # Made-up texts, one with a Kelvin sign for its K and one with a long s.
+    texts = ["a ZALO 1", "b \u212aý gửi", "c \u017fđt 2", "d Số nhà"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_contact(F.col("t")).alias("t")).collect()
+    assert [row.t for row in rows] == ["a", "b", "c", "d Số nhà"]
