@@ -30,7 +30,7 @@ BLANK = "▁"
 RUN_CHARACTERS = 2_000_000
 
 #: Words of at most so many characters merge side by side, so many words at once.
-SHORT, SIDE_BY_SIDE = 24, 50_000
+SHORT, SIDE_BY_SIDE = 24, 10_000
 
 _NO_PAIR = np.iinfo(np.int32).max
 
@@ -140,7 +140,8 @@ class PieceEncoder:
         after = np.repeat(places[:, None] + 1, len(lengths), axis=1)
         before = after - 2
         keys, merged = np.full(grid.shape, _NO_PAIR, np.int32), np.zeros(grid.shape, np.int32)
-        keys[:-1], merged[:-1] = self._pair(grid[:-1], grid[1:], places[:-1, None])
+        left, word = np.nonzero((grid[:-1] > 0) & (grid[1:] > 0))
+        keys[left, word], merged[left, word] = self._pair(grid[left, word], grid[left + 1, word], left)
         while True:
             best = keys.min(axis=0)
             word = np.flatnonzero(best != _NO_PAIR)
