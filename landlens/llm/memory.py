@@ -25,6 +25,11 @@ def release_memory() -> None:
     """
     for kept in _KEPT:
         kept.cache_clear()
+    release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Give all free memory of this worker back to the system; what it keeps for later tasks stays."""
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
@@ -32,15 +37,17 @@ def release_memory() -> None:
         trim(0)
 
 
-def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], keep: bool = False) -> Callable:
     """``run`` for ``mapInArrow``, with the worker's free memory given back to the system before and after it.
 
     Idle workers otherwise hold what their last task used, while Spark itself needs the memory for the next step.
+    With ``keep``, what ``run`` built for later tasks stays.
     """
+    release = release_free_memory if keep else release_memory
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+        release()
         yield from run(batches)
-        release_memory()
+        release()
 
     return task

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landlens.llm.memory import returning_memory
 from landlens.llm.tokens import ID_TYPE, encoder, read_vocabulary
 from landlens.session import ship_package
 from landlens.sources.tables import load
@@ -141,13 +142,13 @@ def pack_documents(
                 tokens += sum(map(len, encoded)) // 4
                 if tokens >= BLOCK_TOKENS or len(ids) >= BLOCK_DOCUMENTS:
                     out, sequences = packed()
+                    keys, ids, tokens = [], [], 0
                     yield out
                     first += sequences
-                    keys, ids, tokens = [], [], 0
         if ids:
             yield packed()[0]
 
-    return documents.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(pack, schema)
+    return documents.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(returning_memory(pack, keep=True), schema)
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

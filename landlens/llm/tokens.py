@@ -32,6 +32,9 @@ ID_TYPE = np.dtype("<u4")
 #: Texts of about so many bytes are cut at once.
 RUN_BYTES = 4 << 20
 
+#: Pieces that the tokenizer encodes at once: until their ids are read, it holds about a kilobyte for each.
+PIECES_AT_ONCE = 10_000
+
 # What a byte of UTF-8 is to the cuts.
 _OTHER, _BLANK, _LETTER, _MARK = range(4)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -152,9 +155,13 @@ class Encoder:
         return cuts
 
     def _encode_pieces(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return id_column(np.fromiter(chain.from_iterable(encoded), ID_TYPE, counts.sum()), counts)
+        ids, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces.slice(at, PIECES_AT_ONCE).to_pylist()
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE, counts[-1].sum()))
+        return id_column(np.concatenate(ids), np.concatenate(counts))
 
 
 @kept_by_worker

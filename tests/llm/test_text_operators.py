@@ -192,3 +192,25 @@ def test_a_task_gives_memory_back_before_and_after():
     assert list(task(iter([1, 2]))) == [1, 2] and len(built) == 2
     kept()
     assert len(built) == 3
+
+
+def test_a_task_can_keep_what_later_tasks_need():
+    built = []
+    kept = memory.kept_by_worker(lambda: built.append("vocabulary"))
+    task = memory.returning_memory(lambda batches: (kept() or batch for batch in batches), keep=True)
+    assert list(task(iter([1]))) == list(task(iter([1]))) == [1] and built == ["vocabulary"]
+
+
+def test_the_tokenizer_gets_a_bounded_number_of_pieces_at_once():
+    encoder = Encoder(read_vocabulary("word_bpe_49k.json"))
+    library, sizes = encoder._tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Watched()
+    text = " ".join(map(str, range(25_000)))
+    assert encoder.encode(pa.array([text])) == [np.array(library.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()]
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
