@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landlens.functions.nested import bind, spec_value
 from landlens.functions.numbers import round2
-from landlens.functions.text import clauses, stated, states, states_itself
+from landlens.functions.text import any_term, clauses, stated, states, states_itself
 from landlens.operators import texts
 
 # --- text variants ----------------------------------------------------------------------
@@ -61,12 +61,14 @@ NEGATIONS = ["không", "ko", "chưa", "chẳng", "khó", "chả"]
 
 def plot_shape(text: Column, default: str | None = DEFAULT_HOUSE_SHAPE) -> Column:
     """The first shape, in priority order, that a clause names without denying it."""
+    every_keyword = [word for _, keywords in SHAPE_KEYWORDS for word in keywords]
 
     def named(said: Column) -> Column:
         shapes = [F.when(states_itself(said, keywords, NEGATIONS, within=2), F.lit(shape)) for shape, keywords in SHAPE_KEYWORDS]
-        return F.coalesce(*shapes, F.lit(default).cast("string"))
+        # Most texts name no shape, which one search tells.
+        return F.coalesce(F.when(any_term(said, every_keyword), F.coalesce(*shapes)), F.lit(default).cast("string"))
 
-    return bind(clauses(text, about=[word for _, keywords in SHAPE_KEYWORDS for word in keywords]), named)
+    return bind(clauses(text, about=every_keyword), named)
 
 
 # --- remaining quality ------------------------------------------------------------------

@@ -73,7 +73,7 @@ def frontage(df: DataFrame) -> Column:
     gần chợ" is on a street, "gần mặt phố Huế" is not.  NULL without an address.
     """
     first = F.get(F.split(df["short_address"], ","), 0)
-    by_address = first.rlike(_ALLEY_NUMBER) | states(clauses(first), IN_ALLEY, unless=NO_ALLEY)
+    by_address = first.rlike(_ALLEY_NUMBER) | states(clauses(first, about=IN_ALLEY), IN_ALLEY, unless=NO_ALLEY)
 
     def by_prose(said: Column) -> Column:
         on_street = states_itself(said, ON_STREET, NEARBY, unless=[*PLANNED, _AWAY])

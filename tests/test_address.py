@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 
 import python_rules as R
+from landlens.operators.address import resolve_aliases
 from landlens.plans import listing_jobs as jobs
 from landlens.sources.tables import load
 
@@ -210,3 +211,12 @@ def test_standardize_ward_matches_python(spark, request, folder_fixture):
         for r in valuation_jobs.standardize_ward(spark, folder).collect()
     )
     assert got == sorted(expected)
+
+
+def test_names_without_an_exact_alias_are_compared_in_several_tasks(spark):
+    keys = spark.createDataFrame([("p", f"long thanh {i}") for i in range(200)], "scope string, name string")
+    aliases = spark.createDataFrame([("p", "long thanh", "Long Thành", 0)], "scope string, alias string, canonical string, pos int")
+    found = resolve_aliases(keys, aliases, ["scope"], "name")
+    rows = found.collect()
+    assert len(rows) == 200 and {row.resolved for row in rows} == {"Long Thành"}
+    assert "RoundRobinPartitioning" in found._jdf.queryExecution().executedPlan().toString()
