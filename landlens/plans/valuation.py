@@ -258,11 +258,11 @@ def project_valuation_schema(df: DataFrame) -> DataFrame:
     )
 
 
-def require_complete(df: DataFrame) -> DataFrame:
+def require_complete(df: DataFrame, columns: list[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Keep rows with a value in every required column (NaN counts as missing)."""
     cond = F.lit(True)
     types = dict(df.dtypes)
-    for name in REQUIRED_COLUMNS:
+    for name in columns:
         col = F.col(name)
         present = col.isNotNull()
         if types.get(name) in ("double", "float"):
@@ -276,6 +276,10 @@ def export_headers(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(name).alias(header) for name, header, _ in VALUATION_COLUMNS])
 
 
+# Required columns that no lookup adds or fills, the cheap ones first.
+_SETTLED_BY_LISTING = ["posted_date", "latitude", "longitude", "area_m2", "price", "lane_width_m"]
+
+
 def valuations(listings: DataFrame, provinces: DataFrame, districts: DataFrame,
                wards: DataFrame, comparables: DataFrame, mode: str = HOUSE,
                complete_only: bool = True) -> DataFrame:
@@ -288,7 +292,11 @@ def valuations(listings: DataFrame, provinces: DataFrame, districts: DataFrame,
     """
     if mode not in (HOUSE, LAND):
         raise ValueError(f"mode must be {HOUSE!r} or {LAND!r}")
-    df = materialized(listing_attributes(listings, mode))
+    df = listing_attributes(listings, mode)
+    if complete_only:
+        # Rows that can't become complete are left out before the costly text rules run on them.
+        df = require_complete(df, _SETTLED_BY_LISTING)
+    df = materialized(df)
     df = with_official_address(df, provinces, districts, wards)
     df = with_dimensions(df, comparables)
     df = with_valuation(df)

@@ -362,6 +362,18 @@ def test_rule_projection_runs_without_python(spark, sf001, mode):
         assert operator not in plan, operator
 
 
+@pytest.mark.parametrize("mode, kept", [("house", {"u1", "u2"})])
+def test_offers_that_stay_incomplete_are_left_out_before_the_lookups(spark, gazetteer, golden, monkeypatch, mode, kept):
+    stored = []
+    monkeypatch.setattr(flow, "materialized", lambda df: stored.append(df) or df)
+    no_price = frame(spark, [listing(4, main_info=[item("Diện tích", "50 m²"), item("Ngày đăng", "15/03/2025")])])
+    comps = spark.createDataFrame([], "province string, area_m2 double, width_m double, length_m double, ord bigint")
+    for complete_only in (True, False):
+        flow.valuations(golden.unionByName(no_price), *gazetteer, comps, mode=mode, complete_only=complete_only)
+    urls = [{row.url for row in df.select("url").collect()} for df in stored]
+    assert urls == [kept, {"u1", "u2", "u4"}]
+
+
 def test_a_text_is_cut_into_clauses_only_if_it_may_hold_a_term(spark):
     from landlens.functions.text import clauses
 
