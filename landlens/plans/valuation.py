@@ -295,7 +295,7 @@ def valuations(listings: DataFrame, provinces: DataFrame, districts: DataFrame,
     df = listing_attributes(listings, mode)
     if complete_only:
         # Rows that can't become complete are left out before the costly text rules run on them.
-        df = require_complete(df, _SETTLED_BY_LISTING)
+        df = require_complete(df, _SETTLED_BY_LISTING + (["shape"] if mode == LAND else []))
     df = materialized(df)
     df = with_official_address(df, provinces, districts, wards)
     df = with_dimensions(df, comparables)

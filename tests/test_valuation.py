@@ -362,7 +362,7 @@ def test_rule_projection_runs_without_python(spark, sf001, mode):
         assert operator not in plan, operator
 
 
-@pytest.mark.parametrize("mode, kept", [("house", {"u1", "u2"})])
+@pytest.mark.parametrize("mode, kept", [("house", {"u1", "u2"}), ("land", {"u2"})])
 def test_offers_that_stay_incomplete_are_left_out_before_the_lookups(spark, gazetteer, golden, monkeypatch, mode, kept):
     stored = []
     monkeypatch.setattr(flow, "materialized", lambda df: stored.append(df) or df)
