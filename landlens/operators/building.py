@@ -54,6 +54,7 @@ SHAPE_KEYWORDS = [
     ("Chữ nhật", ["vuông vức", "vuông vắn", "vuông đẹp", "vuông như", "hình chữ nhật",
                   "đều chằn chặn", "không lỗi phong thủy"]),
 ]
+_EVERY_SHAPE_KEYWORD = [word for _, keywords in SHAPE_KEYWORDS for word in keywords]
 DEFAULT_HOUSE_SHAPE = "Chữ nhật"
 # Words that deny what follows them.
 NEGATIONS = ["không", "ko", "chưa", "chẳng", "khó", "chả"]
@@ -61,14 +62,14 @@ NEGATIONS = ["không", "ko", "chưa", "chẳng", "khó", "chả"]
 
 def plot_shape(text: Column, default: str | None = DEFAULT_HOUSE_SHAPE) -> Column:
     """The first shape, in priority order, that a clause names without denying it."""
-    every_keyword = [word for _, keywords in SHAPE_KEYWORDS for word in keywords]
+    return bind(clauses(text, about=_EVERY_SHAPE_KEYWORD), lambda said: shape_said(said, default))
 
-    def named(said: Column) -> Column:
-        shapes = [F.when(states_itself(said, keywords, NEGATIONS, within=2), F.lit(shape)) for shape, keywords in SHAPE_KEYWORDS]
-        # Most texts name no shape, which one search tells.
-        return F.coalesce(F.when(any_term(said, every_keyword), F.coalesce(*shapes)), F.lit(default).cast("string"))
 
-    return bind(clauses(text, about=every_keyword), named)
+def shape_said(said: Column, default: str | None = DEFAULT_HOUSE_SHAPE) -> Column:
+    """``plot_shape`` of a text that is already cut into clauses."""
+    shapes = [F.when(states_itself(said, keywords, NEGATIONS, within=2), F.lit(shape)) for shape, keywords in SHAPE_KEYWORDS]
+    # Most texts name no shape, which one search tells.
+    return F.coalesce(F.when(any_term(said, _EVERY_SHAPE_KEYWORD), F.coalesce(*shapes)), F.lit(default).cast("string"))
 
 
 # --- remaining quality ------------------------------------------------------------------
@@ -99,12 +100,13 @@ DEFAULT_QUALITY = 0.75
 
 def remaining_quality(text: Column) -> Column:
     """Remaining quality 0-1 of the building: the first tier with a phrase that a clause states without denying it."""
+    return bind(clauses(text), quality_said)
 
-    def tier(said: Column) -> Column:
-        tiers = [F.when(states_itself(said, phrases, NEGATIONS), F.lit(value)) for value, phrases in QUALITY_LEVELS]
-        return F.coalesce(*tiers, F.lit(DEFAULT_QUALITY))
 
-    return bind(clauses(text), tier)
+def quality_said(said: Column) -> Column:
+    """``remaining_quality`` of a text that is already cut into clauses."""
+    tiers = [F.when(states_itself(said, phrases, NEGATIONS), F.lit(value)) for value, phrases in QUALITY_LEVELS]
+    return F.coalesce(*tiers, F.lit(DEFAULT_QUALITY))
 
 
 # --- construction cost ------------------------------------------------------------------
@@ -310,7 +312,7 @@ def land_category(text: Column) -> Column:
         small = states_itself(said, with_plot(SMALL_BUILDINGS), SURROUNDINGS, within=0, unless=NO_HOUSE)
         return F.when(large, 2).when(small, 1).otherwise(0)
 
-    return F.when(text.rlike(r"\S"), bind(clauses(text), category)).cast("int")
+    return F.when(text.rlike(r"\S"), bind(clauses(text, about=LARGE_BUILDINGS + SMALL_BUILDINGS), category)).cast("int")
 
 
 BUILT_UP_CATEGORY = 2

@@ -81,7 +81,7 @@ def frontage(df: DataFrame) -> Column:
         return F.when(on_street, F.when(in_alley, F.lit(FRONT_UNCLEAR)).otherwise(F.lit(FRONT_STREET))).when(in_alley, F.lit(FRONT_ALLEY))
 
     return F.when(by_address, F.lit(FRONT_ALLEY)).when(
-        df["short_address"].isNotNull(), bind(clauses(texts.text(df, "dot")), by_prose)
+        df["short_address"].isNotNull(), bind(clauses(texts.text(df, "dot"), about=ON_STREET + IN_ALLEY), by_prose)
     )
 
 
@@ -158,5 +158,5 @@ def road_distance(df: DataFrame, text: Column, frontage_label: Column) -> Column
         F.when(from_spec >= MIN_SPEC_ROAD_DISTANCE, from_spec)
         .when(df["short_address"].isNull(), F.lit(None).cast("double"))
         .when(frontage_label == FRONT_STREET, F.lit(0.0))
-        .otherwise(bind(clauses(text), from_prose))
+        .otherwise(bind(clauses(text, about=[*MAIN_ROADS, SHALLOW_ALLEY]), from_prose))
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from landlens.operators import address, attributes as attr, building, filters, frontage
 from landlens.operators import imputation, texts, valuation
 from landlens.functions.nested import bind
-from landlens.functions.text import strip_contact
+from landlens.functions.text import clauses, strip_contact
 from landlens.operators.joins import materialized
 
 HOUSE = "house"
@@ -152,11 +152,14 @@ def with_common_attributes(df: DataFrame) -> DataFrame:
 
 def with_house_building(df: DataFrame) -> DataFrame:
     """Storeys, shape, quality, construction cost, land use and floor area of a house."""
+    # Shape and quality read the same clauses, which are cut once.
+    df = df.withColumn("_told", bind(clauses(attr.cut_lower_text(df)), lambda said: F.struct(
+        building.shape_said(said).alias("shape"), building.quality_said(said).alias("quality"))))
     df = df.withColumns(
         {
             "floors": attr.floors(df),
-            "shape": building.plot_shape(attr.cut_lower_text(df)),
-            "remaining_quality": building.remaining_quality(attr.cut_lower_text(df)),
+            "shape": F.col("_told.shape"),
+            "remaining_quality": F.col("_told.quality"),
             "land_use": building.house_land_use(attr.cut_lower_text(df)),
             "_footprint": building.footprint(building.cut_description_lower(df), F.col("area_m2")),
         }
@@ -168,7 +171,7 @@ def with_house_building(df: DataFrame) -> DataFrame:
                 building.cut_description_lower(df), F.col("_footprint"), F.col("floors")
             ),
         }
-    ).drop("_footprint")
+    ).drop("_footprint", "_told")
 
 
 def with_land_building(df: DataFrame) -> DataFrame:

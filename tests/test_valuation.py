@@ -374,6 +374,14 @@ def test_offers_that_stay_incomplete_are_left_out_before_the_lookups(spark, gaze
     assert urls == [kept, {"u1", "u2", "u4"}]
 
 
+def test_clauses_have_single_blanks_whatever_parts_them(spark):
+    from landlens.functions.text import clauses
+
+    made_up = "Nhà  đẹp ,  . gần:\u2003chợ;\u00a0\u3000giá 1,5 tỷ...  \"Hẻm\"\u1680xe hơi –  sổ\tđỏ"
+    said = spark.createDataFrame([(made_up,)], "t string").select(clauses(F.col("t"))).first()[0]
+    assert said.split("\n") == [" nhà đẹp ", " ", " gần chợ ", " giá 1.5 tỷ ", " hẻm xe hơi ", " sổ đỏ "]
+
+
 def test_a_text_is_cut_into_clauses_only_if_it_may_hold_a_term(spark):
     from landlens.functions.text import clauses
 
